@@ -8,6 +8,7 @@ rows behind, and a retried task never duplicates output.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def write_snapshot(df: DataFrame, path: str, fmt: str = "parquet",
@@ -26,18 +27,51 @@ def write_snapshot(df: DataFrame, path: str, fmt: str = "parquet",
         if not partition_by else df.sparkSession.read.format(fmt).load(path)
 
 
+def stored_or_none(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame | None:
+    """The stored table at ``path``, or None when nothing is stored yet."""
+    try:
+        return spark.read.format(fmt).load(path)
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+            return None
+        raise
+
+
+def only_new(df: DataFrame, stored: DataFrame | None, keys: list[str]) -> DataFrame:
+    """Rows of ``df`` whose key (NULL-safe) is not in ``stored``."""
+    if stored is None:
+        return df
+    have = stored.select(*[F.col(k).alias(f"_k_{k}") for k in keys]).distinct()
+    cond = None
+    for k in keys:
+        c = df[k].eqNullSafe(have[f"_k_{k}"])
+        cond = c if cond is None else cond & c
+    return df.join(have, cond, "left_anti")
+
+
+def append_new(df: DataFrame, path: str, keys: list[str], fmt: str = "parquet",
+               batch_rows: int | None = None) -> None:
+    """Append the rows of ``df`` whose key is not stored yet at ``path``.
+
+    Rerunning the same append, also after a failed attempt, neither loses
+    nor doubles a row: the file commit protocol makes each append all or
+    nothing, and the key check skips what an earlier run stored.
+    """
+    fresh = only_new(df, stored_or_none(df.sparkSession, path, fmt), keys)
+    writer = fresh.write.format(fmt).mode("append")
+    if batch_rows:
+        writer = writer.option("maxRecordsPerFile", batch_rows)
+    writer.save(path)
+
+
 def append_rows(spark: SparkSession, new_rows: DataFrame, table_path: str, key: str = "id",
                 batch_rows: int = 50_000, fmt: str = "parquet") -> DataFrame:
     """Append rows whose ``key`` is not yet stored; return the whole table.
 
-    Rows already present (by key) are skipped, so rerunning the same append,
-    also after a failure, neither loses nor doubles a row. Output files hold
-    at most ``batch_rows`` rows each.
+    Output files hold at most ``batch_rows`` rows each; each append commits
+    as a whole.
     """
-    stored = spark.read.format(fmt).load(table_path).select(key)
-    fresh = new_rows.join(stored, key, "left_anti")
-    (fresh.write.format(fmt).mode("append").option("maxRecordsPerFile", batch_rows)
-     .save(table_path))
+    append_new(new_rows, table_path, [key], fmt=fmt, batch_rows=batch_rows)
     return spark.read.format(fmt).load(table_path)
 
 
