@@ -49,7 +49,7 @@ def qualified_mentions(mentions: DataFrame, confidence: int = 80, kind: int = 1,
 
 
 def critical_events(events: DataFrame, dim: DataFrame, scale: float = 8, tone: float = 9,
-                    require_country: bool = False) -> DataFrame:
+                    require_country: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
     """Critical event rows as ``(eventid, country, url)``, not de-duplicated.
 
     ``country`` is the action place's country code. A blank code passes,
@@ -57,6 +57,7 @@ def critical_events(events: DataFrame, dim: DataFrame, scale: float = 8, tone: f
     One row per (event row, matching lookup row): repeated lookup codes
     repeat rows. The extreme-score lookup is a small fixed table and is
     broadcast when its size check passes, so the event side never shuffles.
+    ``keep`` names event columns to carry along (such as ``dateadded``).
     """
     lookup = dim.filter(at_or_beyond("eventscale", scale)).select("eventcode")
     rows = events.filter((F.col("isrootevent") == F.lit(True))
@@ -67,7 +68,7 @@ def critical_events(events: DataFrame, dim: DataFrame, scale: float = 8, tone: f
     return (rows.join(bounded_broadcast(lookup), "eventcode")
             .select(F.col("globaleventid").alias("eventid"),
                     F.col("actiongeo_countrycode").alias("country"),
-                    F.col("sourceurl").alias("url")))
+                    F.col("sourceurl").alias("url"), *keep))
 
 
 def confirmed_ids(qualified: DataFrame) -> DataFrame:

@@ -260,3 +260,31 @@ def duplicate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 def project_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Subscribers without the password column."""
     return checks.project_columns(_t(spark, tables_dir, "users"))
+
+
+def archive_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The archive report job: total, events per year, top categories, the
+    most frequent actor per year and the most frequent actor pair per
+    category, each written as a result table under one run folder.
+
+    Returns ``(report, n_rows)`` read back from the written tables.
+    """
+    from tidings.session import work_dir
+
+    run = work_dir(spark, "archive_report")
+    results = {
+        "total_events": total_events(spark, tables_dir),
+        "events_per_year": events_per_year(spark, tables_dir),
+        "top_categories": top_categories(spark, tables_dir),
+        "actor_events_per_year": actor_events_per_year(spark, tables_dir),
+        "actor_pair_categories": actor_pair_categories(spark, tables_dir),
+    }
+    parts = []
+    for name, df in results.items():
+        df.coalesce(1).write.parquet(f"{run}/{name}")
+        parts.append(spark.read.parquet(f"{run}/{name}").agg(F.count(F.lit(1)).alias("n_rows"))
+                     .select(F.lit(name).alias("report"), "n_rows"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
