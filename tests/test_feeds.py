@@ -174,3 +174,43 @@ def test_log_decoding_rejects_torn_json(spark):
     # Field names are case-sensitive: the lower-case key is not the id.
     assert got == [(1, 7, None, None), (4, None, None, None)]
     assert sorted(r[0] for r in rows_of(bad.select("offset"))) == [2, 3]
+
+
+def test_feed_stream_lands_new_files_once(spark, scratch):
+    from tidings.streaming.feeds import run_feed_ingest, stream_landed_files
+    folder = os.path.join(scratch, "landing")
+    os.makedirs(folder)
+    lines = b"\n".join([_mention_line(1), _mention_line(2)]) + b"\n"
+    with open(os.path.join(folder, "20190301120000.mentions.CSV.zip"), "wb") as f:
+        f.write(_zip({"20190301120000.mentions.CSV": lines}))
+    out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
+    run_feed_ingest(stream_landed_files(spark, folder), "mentions", out, ck)
+    assert spark.read.parquet(f"{out}/mentions").count() == 2
+    with open(os.path.join(folder, "20190301121500.mentions.CSV.zip"), "wb") as f:
+        f.write(_zip({"20190301121500.mentions.CSV": _mention_line(3) + b"\n"}))
+    run_feed_ingest(stream_landed_files(spark, folder), "mentions", out, ck)
+    got = sorted(r[0] for r in rows_of(spark.read.parquet(f"{out}/mentions").select("globaleventid")))
+    assert got == [1, 2, 3]
+
+
+def test_archive_and_postal_files_keep_every_line(spark, scratch):
+    from tidings.schemas import ARCHIVE_COLUMNS
+    from tidings.sources import lookups
+    # Made-up archive and postal lines for the test.
+    fields = [""] * len(ARCHIVE_COLUMNS)
+    fields[0], fields[1], fields[25], fields[26] = "42", "20190301", "1", "\"030"
+    fields[-2], fields[-1] = "20190301", "https://x.example/a "
+    path = os.path.join(scratch, "archive.tsv")
+    with open(path, "w") as f:
+        f.write("\t".join(fields) + "\n")
+    row = lookups.scan_archive_table(spark, path).first()
+    assert row["globaleventid"] == 42 and row["day"] == dt.date(2019, 3, 1)
+    assert row["isrootevent"] is True and row["eventcode"] == "\"030"
+    assert row["dateadded"] == dt.datetime(2019, 3, 1) and row["sourceurl"] == "https://x.example/a "
+    postal = os.path.join(scratch, "postal.txt")
+    with open(postal, "w") as f:
+        f.write("NA\t01234\t\"Quoted\tPlace\n")
+        f.write("NA\t01234\tx\ty\t\t\t\t\t\t1.5\t2.5\t4\n")
+    got = rows_of(lookups.scan_postal_codes(spark, postal))
+    assert len(got) == 2 and got[0][:3] == ("NA", "01234", "\"Quoted")
+    assert got[1][1] == "01234" and got[1][9:] == (1.5, 2.5, 4)

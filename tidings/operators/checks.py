@@ -24,3 +24,12 @@ def project_columns(df: DataFrame, drop: tuple[str, ...] = ("pass",)) -> DataFra
     """All columns except the ones named in ``drop`` (by default the
     password), values unchanged."""
     return df.select(*[c for c in df.columns if c not in drop])
+
+
+def preview(df: DataFrame, n: int = 5, order_by: list[str] | None = None) -> DataFrame:
+    """The first ``n`` rows, in ``order_by`` order for a repeatable result.
+
+    Planned as a top-k: each task keeps only ``n`` rows.
+    """
+    ordered = df.orderBy(*order_by) if order_by else df
+    return ordered.limit(n)

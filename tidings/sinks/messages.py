@@ -53,3 +53,14 @@ ALERT_FIELDS = "eventid string, country string, url string"
 def decode_alert_messages(messages: DataFrame) -> DataFrame:
     """The fields of alert messages, all as strings."""
     return messages.select(F.from_json("value", ALERT_FIELDS).alias("m")).select("m.*")
+
+
+def write_routed(messages: DataFrame, folder: str, fmt: str = "parquet") -> None:
+    """Write ``(topic, value)`` messages into one sub-folder per topic.
+
+    Rows are sorted by topic within each task rather than shuffled by topic,
+    so a topic holding a large share of all messages is still written by
+    every task in parallel.
+    """
+    (messages.sortWithinPartitions("topic").write.format(fmt).mode("append")
+     .partitionBy("topic").save(folder))

@@ -42,7 +42,8 @@ def read_landed_files(spark: SparkSession, folder: str, glob: str = "*.zip") ->
     """Landed files of a folder (recursively) as ``(path, modification_time,
     length, content)``, one row per file."""
     return (spark.read.format("binaryFile").option("pathGlobFilter", glob)
-            .option("recursiveFileLookup", "true").load(folder))
+            .option("recursiveFileLookup", "true").load(folder)
+            .withColumnRenamed("modificationTime", "modification_time"))
 
 
 def split_lines(data: bytes) -> list[bytes]:

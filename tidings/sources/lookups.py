@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tidings.functions.columns import typed_field
 from tidings.operators.checks import project_columns
-from tidings.schemas import POSTAL_SCHEMA
+from tidings.schemas import ARCHIVE_COLUMNS, EVENT_LAYOUT, POSTAL_SCHEMA
 
 
 def scan_stored(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
@@ -63,3 +65,23 @@ def scan_archive_strings(spark: SparkSession, path: str, names: list[str]) -> Da
     schema = StructType.fromJson({"type": "struct", "fields": [
         {"name": n, "type": "string", "nullable": True, "metadata": {}} for n in names]})
     return read_delimited(spark, path, schema)
+
+
+def scan_archive_table(spark: SparkSession, location: str) -> DataFrame:
+    """The typed 58-column archive layout over a folder of headerless,
+    tab-separated daily archive files.
+
+    Fields are read as text by position and typed like the live feed: blank
+    is NULL, dates ``yyyyMMdd``, times ``yyyyMMddHHmmss`` (a date-only
+    ``dateadded`` also parses, as midnight UTC), flags ``1``/``0``.
+    """
+    types = {name: dtype for _, name, dtype in EVENT_LAYOUT}
+    names = [dst for dst, _ in ARCHIVE_COLUMNS]
+    raw = scan_archive_strings(spark, location, names)
+    cols = []
+    for dst, src in ARCHIVE_COLUMNS:
+        value = typed_field(F.col(dst), types[src])
+        if src == "dateadded":
+            value = F.coalesce(value, typed_field(F.col(dst), "date").cast("timestamp"))
+        cols.append(value.alias(dst))
+    return raw.select(*cols)
