@@ -24,7 +24,7 @@ def _zip(members: dict[str, bytes]) -> bytes:
 
 
 def _python_lines(content: bytes):
-    """Reference expansion written directly with zipfile, for comparison."""
+    """The expansion written directly with zipfile, for comparison."""
     out = []
     with zipfile.ZipFile(io.BytesIO(content)) as z:
         for m in z.infolist():

@@ -22,6 +22,7 @@ def test_subscriber_job_matches_sql(spark, request, name, where):
 
 
 def test_interest_parsing(spark):
+    # Made-up preference rows for the test.
     prefs = spark.createDataFrame(
         [(1, 1, "CountryCode:NZ", "Topic:Hunger", "CountryCode:MX", "Topic:Stocks", "Topic:None"),
          (2, 2, " nz ", "countrycode : mx", "TOPIC:Floods", "", None),
@@ -36,6 +37,7 @@ def test_interest_parsing(spark):
 
 
 def test_fanout_dedupes_and_ignores_blank(spark):
+    # Made-up subscribers and alerts for the test.
     prefs = spark.createDataFrame(
         [(1, 10, "MX", "CountryCode:MX", None, None, None),
          (2, 11, "CountryCode:", "US", None, None, None),
@@ -51,6 +53,7 @@ def test_fanout_dedupes_and_ignores_blank(spark):
 
 
 def test_update_stats_last_line_wins_and_alpha3_conflict(spark):
+    # Made-up country figures for the test.
     countries = spark.createDataFrame(
         [(1, "US", "United States", 5, 1, 300, None), (2, "FR", "France", 7, 2, 60, "fra"),
          (3, "ZZ", "Nowhere", None, None, None, "old")],
