@@ -18,6 +18,7 @@ from tidings.schemas import EVENT_LAYOUT, EVENT_WIRE_NAMES, MENTION_LAYOUT
 from tidings.session import work_dir
 from tidings.sinks.messages import publish, read_messages
 from tidings.sinks.tables import append_new
+from tidings.functions.columns import file_name
 from tidings.sources import feeds, manifest
 from tidings.sources.tables import read_table
 
@@ -59,25 +60,39 @@ def _files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "feed_archives")
 
 
+def slot_day(path: F.Column) -> F.Column:
+    """The day (``yyyyMMdd``) of a feed file's slot, from its file name."""
+    day = F.substr(file_name(path), F.lit(1), F.lit(8))
+    return F.when(day.rlike("^[0-9]{8}$"), day).otherwise(F.lit("unknown"))
+
+
 def land_feed(files: DataFrame, ending: str, layout, out: str, table: str) -> DataFrame:
     """Ingest one feed's archives into ``out``: typed rows, rejected lines
     and quarantined (unreadable) files; returns the typed table.
 
-    The expanded lines are persisted once and feed all three writes.
+    The typed and rejected tables are partitioned by the slot day of the file
+    name, and a rerun's key check reads only the days being landed. The
+    expanded lines are persisted once and feed all three writes.
     """
     spark = files.sparkSession
     chosen = feeds.files_of_kind(files, ending)
+    days = [r[0] for r in chosen.select(slot_day(F.col("path"))).distinct().collect()]
     expanded = feeds.expand_archives(chosen).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         records, rejects = feeds.ingest_lines(expanded, layout)
-        append_new(records, f"{out}/{table}", ["path", "line_no"])
-        append_new(rejects, f"{out}/{table}_rejects", ["path", "line_no"])
+        for df, name in ((records, table), (rejects, f"{table}_rejects")):
+            append_new(df.withColumn("slot_day", slot_day(F.col("path"))), f"{out}/{name}",
+                       ["path", "line_no"], partition_by="slot_day", partition_values=days)
         bad = feeds.unreadable_files(expanded)
-        quarantined = chosen.join(bad, "path")
-        append_new(quarantined, f"{out}/quarantine", ["path"])
+        append_new(chosen.join(bad, "path"), f"{out}/quarantine", ["path"])
     finally:
         expanded.unpersist()
-    return spark.read.parquet(f"{out}/{table}")
+    return stored_table(spark, f"{out}/{table}")
+
+
+def stored_table(spark: SparkSession, path: str) -> DataFrame:
+    """A landed table read back without its partition column."""
+    return spark.read.parquet(path).drop("slot_day")
 
 
 def zip_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -50,15 +50,24 @@ def only_new(df: DataFrame, stored: DataFrame | None, keys: list[str]) -> DataFr
 
 
 def append_new(df: DataFrame, path: str, keys: list[str], fmt: str = "parquet",
-               batch_rows: int | None = None) -> None:
+               batch_rows: int | None = None, partition_by: str | None = None,
+               partition_values: list | None = None) -> None:
     """Append the rows of ``df`` whose key is not stored yet at ``path``.
 
     Rerunning the same append, also after a failed attempt, neither loses
     nor doubles a row: the file commit protocol makes each append all or
-    nothing, and the key check skips what an earlier run stored.
+    nothing, and the key check skips what an earlier run stored. For a table
+    partitioned by ``partition_by``, the check reads only the partitions in
+    ``partition_values`` (those the new rows fall in), so its cost follows
+    the size of the append, not of the table.
     """
-    fresh = only_new(df, stored_or_none(df.sparkSession, path, fmt), keys)
+    stored = stored_or_none(df.sparkSession, path, fmt)
+    if stored is not None and partition_by and partition_values is not None:
+        stored = stored.filter(F.col(partition_by).isin(list(partition_values)))
+    fresh = only_new(df, stored, keys)
     writer = fresh.write.format(fmt).mode("append")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
     if batch_rows:
         writer = writer.option("maxRecordsPerFile", batch_rows)
     writer.save(path)
