@@ -96,8 +96,16 @@ def stored_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def zip_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every line of every member of every readable landed archive."""
-    return feeds.zip_lines(_files(spark, tables_dir))
+    """Every line of every member of every readable landed archive.
+
+    Unreadable archives are reported to ``unreadable`` under a run folder.
+    The expansion is persisted (memory, then disk), so writing the report and
+    consuming the returned lines open each archive once.
+    """
+    run = work_dir(spark, "zip_lines")
+    expanded = feeds.expand_archives(_files(spark, tables_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    feeds.unreadable_files(expanded).write.parquet(f"{run}/unreadable")
+    return expanded.filter(F.col("error").isNull()).drop("error")
 
 
 def ingest_mention_files(spark: SparkSession, tables_dir: str) -> DataFrame:
