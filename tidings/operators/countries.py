@@ -61,11 +61,10 @@ def route_by_country(events: DataFrame) -> DataFrame:
 
 def route_one_country(events: DataFrame, code: str = "US") -> DataFrame:
     """The messages of one country's topic, with a ``routed`` count metric
-    observed as the messages are produced."""
-    from pyspark.sql import Observation
-
+    observed (under the name ``routed_<code>``) as the messages are produced;
+    query listeners receive it when the messages are written."""
     routed = route_by_country(events.filter(F.col(COUNTRY) == code))
-    return routed.observe(Observation(f"routed_{code}"), F.count(F.lit(1)).alias("routed"))
+    return routed.observe(f"routed_{code}", F.count(F.lit(1)).alias("routed"))
 
 
 def postal_codes_per_country(geocodes: DataFrame) -> DataFrame:
