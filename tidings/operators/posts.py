@@ -22,13 +22,23 @@ def keyword_pattern(keywords) -> str:
     return rf"(?iu)(?<![\p{{L}}\p{{N}}])(?:{alternatives})(?![\p{{L}}\p{{N}}])"
 
 
+WORD = r"[\p{L}\p{N}]+"
+
+
 def track_keywords(posts: DataFrame, keywords=DEFAULT_KEYWORDS,
                    text_col: str = "text") -> DataFrame:
     """Posts containing any keyword as a whole word; NULL text never matches.
 
-    One regular-expression scan per post in the JVM: no word arrays are
-    built, and the scan stops at the first hit. Works on batch and stream.
+    A word is a maximal run of Unicode letters and digits, compared with the
+    keywords after Unicode lower-casing. A case-insensitive regular
+    expression first discards, in one JVM scan that stops at the first hit,
+    every post that cannot match; only the remaining candidates are split
+    into words for the exact comparison. Works on batch and stream.
     """
     if not keywords:
         return posts.limit(0)
-    return posts.filter(F.col(text_col).rlike(keyword_pattern(keywords)))
+    wanted = [k.lower() for k in keywords]
+    text = F.col(text_col)
+    exact = F.exists(F.regexp_extract_all(text, F.lit(WORD), 0),
+                     lambda w: F.lower(w).isin(wanted))
+    return posts.filter(text.rlike(keyword_pattern(keywords)) & exact)
