@@ -214,3 +214,92 @@ def test_archive_and_postal_files_keep_every_line(spark, scratch):
     got = rows_of(lookups.scan_postal_codes(spark, postal))
     assert len(got) == 2 and got[0][:3] == ("NA", "01234", "\"Quoted")
     assert got[1][1] == "01234" and got[1][9:] == (1.5, 2.5, 4)
+
+
+def _python_typed(text, dtype):
+    """Direct Python conversion of one wire field, for comparison."""
+    if text == "":
+        return None
+    try:
+        if dtype == "string":
+            return text
+        if dtype in ("int", "bigint"):
+            value = int(text.strip())
+            limit = 2**31 if dtype == "int" else 2**63
+            return value if -limit <= value < limit else None
+        if dtype == "double":
+            return float(text)
+        if dtype == "boolean":
+            return {"1": True, "0": False}.get(text)
+        if dtype == "date":
+            return dt.datetime.strptime(text, "%Y%m%d").date() if len(text) == 8 else None
+        if dtype == "timestamp":
+            return dt.datetime.strptime(text, "%Y%m%d%H%M%S") if len(text) == 14 else None
+    except ValueError:
+        return None
+
+
+def _python_ingest(tables, ending, layout):
+    out = []
+    for r in pq.read_table(os.path.join(tables, "feed_archives.parquet")).to_pylist():
+        if not r["path"].rsplit("/", 1)[-1].endswith(ending):
+            continue
+        try:
+            lines = _python_lines(r["content"])
+        except zipfile.BadZipFile:
+            continue
+        for _, line_no, raw in lines:
+            try:
+                text = raw.decode("utf-8")
+            except UnicodeDecodeError:
+                continue
+            fields = text.split("\t")
+            if len(fields) != len(layout):
+                continue
+            out.append((r["path"], line_no) + tuple(
+                _python_typed(f, t) for f, (_, _, t) in zip(fields, layout)))
+    return out
+
+
+@pytest.mark.parametrize("where", ["sf001", "odd"])
+def test_typed_ingest_matches_python_parsing(spark, request, where):
+    from tidings.schemas import EVENT_LAYOUT, MENTION_LAYOUT
+    from tests.oracle import _key, _norm
+    tables = request.getfixturevalue(where)
+    for job, ending, layout in ((plans.ingest_mention_files, feeds.MENTION_FILES, MENTION_LAYOUT),
+                                (plans.ingest_event_files, feeds.EVENT_FILES, EVENT_LAYOUT)):
+        got = sorted(rows_of(job(spark, tables)), key=_key)
+        want = sorted([tuple(_norm(v) for v in r) for r in _python_ingest(tables, ending, layout)],
+                      key=_key)
+        assert len(got) == len(want)
+        assert got == want
+
+
+@pytest.mark.parametrize("where", ["sf001", "odd"])
+def test_messages_and_line_counts_match_python(spark, request, where):
+    tables = request.getfixturevalue(where)
+    want_msgs, want_counts = {}, {}
+    for r in pq.read_table(os.path.join(tables, "feed_archives.parquet")).to_pylist():
+        name = r["path"].rsplit("/", 1)[-1]
+        kind = name.split(".")[1] if name.count(".") >= 1 else ""
+        try:
+            lines = _python_lines(r["content"])
+        except zipfile.BadZipFile:
+            want_counts[r["path"]] = (kind, False, 0, 0, 0)
+            continue
+        accepted = 0
+        for _, line_no, raw in lines:
+            n = {"export": 61, "mentions": 16}.get(kind)
+            try:
+                fields = raw.decode("utf-8").split("\t")
+            except UnicodeDecodeError:
+                fields = None
+            ok = n is None or (fields is not None and len(fields) == n)
+            accepted += ok
+            if ok and name.endswith(feeds.EVENT_FILES):
+                want_msgs[(r["path"], line_no)] = dict(zip(EVENT_WIRE_NAMES, fields))
+        want_counts[r["path"]] = (kind, True, len(lines), accepted, len(lines) - accepted)
+    got_msgs = {(r[0], r[1]): json.loads(r[3]) for r in rows_of(plans.publish_records(spark, tables))}
+    assert got_msgs == want_msgs
+    got_counts = {r[0]: r[1:] for r in rows_of(plans.feed_file_line_counts(spark, tables))}
+    assert got_counts == want_counts
