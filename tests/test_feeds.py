@@ -55,12 +55,14 @@ def landed(spark):
     good = b"\r\n".join([_mention_line(1), _mention_line(2, 15), _mention_line(3, 17),
                          b"\xff\xfe bad", _mention_line(4, tone="")]) + b"\r\n"
     gkg = b"a\tb\n\n\xffraw\n"
+    two_members = _zip({"a.gkg.csv": b"1\n2\n", "b.gkg.csv": b"3"})
     rows = [
         ("file:/land/m/20190301120000.mentions.CSV.zip", _zip({"20190301120000.mentions.CSV": good})),
         ("file:/land/retry/20190301120000.mentions.CSV.zip", _zip({"20190301120000.mentions.CSV": good})),
         ("file:/land/m/20190301121500.mentions.CSV.zip", _zip({"x.mentions.CSV": good})[:40]),
         ("file:/land/g/20190301120000.gkg.csv.zip", _zip({"20190301120000.gkg.csv": gkg})),
         ("file:/land/e/20190301120000.export.CSV.zip", _zip({"e.export.CSV": b""})),
+        ("file:/land/g/20190301121500.gkg.csv.zip", two_members),
     ]
     return _files(spark, rows), rows
 
@@ -112,8 +114,13 @@ def test_mention_ingest_rejects_and_rerun(spark, landed, scratch):
 
 def test_raw_lines_and_counts(spark, landed):
     files, _ = landed
-    raw = sorted(rows_of(feeds.ingest_raw_lines(files).select("line_no", "value")))
+    raw = sorted(rows_of(feeds.ingest_raw_lines(files)
+                         .filter(F.col("path").endswith("120000.gkg.csv.zip"))
+                         .select("line_no", "value")))
     assert raw == [(1, b"a\tb"), (2, b""), (3, b"\xffraw")]
+    members = sorted(rows_of(feeds.zip_lines(files).filter(F.col("path").endswith("121500.gkg.csv.zip"))
+                             .select("member", "line_no", "line")))
+    assert members == [("a.gkg.csv", 1, b"1"), ("a.gkg.csv", 2, b"2"), ("b.gkg.csv", 1, b"3")]
     counts = {r[0]: r[1:] for r in rows_of(feeds.feed_file_line_counts(files))}
     assert counts["file:/land/m/20190301120000.mentions.CSV.zip"] == ("mentions", True, 5, 2, 3)
     assert counts["file:/land/m/20190301121500.mentions.CSV.zip"] == ("mentions", False, 0, 0, 0)

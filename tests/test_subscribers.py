@@ -126,3 +126,16 @@ def test_create_tables_and_build_base(spark, sf0001):
     assert base.count() == n
     gen = plans.generate_users(spark, sf0001)
     assert gen.count() == n and "pass" not in gen.columns
+
+
+def test_fanout_through_a_code_crosswalk(spark):
+    # Made-up subscribers for the test; feed code SZ is subscriber code CH.
+    prefs = spark.createDataFrame(
+        [(1, 10, "CH", None, None, None, None), (2, 11, "CountryCode:SZ", None, None, None, None)],
+        "id bigint, usersid bigint, pref1 string, pref2 string, pref3 string, pref4 string, pref5 string")
+    alerts = spark.createDataFrame([(1, "SZ", "a"), (2, "CH", "b")], "eventid bigint, country string, url string")
+    walk = spark.createDataFrame([("SZ", "CH"), ("CH", "CN")], "fips_code string, country_code string")
+    interests = subscribers.user_interests(prefs)
+    assert rows_of(subscribers.notify_users(alerts, interests, walk)) == [(10, 1, "SZ", "a")]
+    direct = sorted(rows_of(subscribers.notify_users(alerts, interests)))
+    assert direct == [(10, 2, "CH", "b"), (11, 1, "SZ", "a")]

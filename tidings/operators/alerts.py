@@ -48,6 +48,22 @@ def qualified_mentions(mentions: DataFrame, confidence: int = 80, kind: int = 1,
         & at_or_beyond("mentiondoctone", tone))
 
 
+def root_events(events: DataFrame, require_country: bool = False) -> DataFrame:
+    """Root events with an action place: ``actiongeo_countrycode`` is not
+    NULL (a blank code passes unless ``require_country``)."""
+    rows = events.filter((F.col("isrootevent") == F.lit(True))
+                         & F.col("actiongeo_countrycode").isNotNull())
+    if require_country:
+        rows = rows.filter(F.col("actiongeo_countrycode") != "")
+    return rows
+
+
+def extreme_values(df: DataFrame, column: str, threshold: float) -> DataFrame:
+    """Rows whose ``column`` is at or beyond ``threshold`` either way
+    (both ends inclusive); NULL fails. The two comparisons push down."""
+    return df.filter(at_or_beyond(column, threshold))
+
+
 def critical_events(events: DataFrame, dim: DataFrame, scale: float = 8, tone: float = 9,
                     require_country: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
     """Critical event rows as ``(eventid, country, url)``, not de-duplicated.
@@ -59,12 +75,8 @@ def critical_events(events: DataFrame, dim: DataFrame, scale: float = 8, tone: f
     broadcast when its size check passes, so the event side never shuffles.
     ``keep`` names event columns to carry along (such as ``dateadded``).
     """
-    lookup = dim.filter(at_or_beyond("eventscale", scale)).select("eventcode")
-    rows = events.filter((F.col("isrootevent") == F.lit(True))
-                         & F.col("actiongeo_countrycode").isNotNull()
-                         & at_or_beyond("avgtone", tone))
-    if require_country:
-        rows = rows.filter(F.col("actiongeo_countrycode") != "")
+    lookup = extreme_values(dim, "eventscale", scale).select("eventcode")
+    rows = extreme_values(root_events(events, require_country), "avgtone", tone)
     return (rows.join(bounded_broadcast(lookup), "eventcode")
             .select(F.col("globaleventid").alias("eventid"),
                     F.col("actiongeo_countrycode").alias("country"),
