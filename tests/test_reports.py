@@ -78,3 +78,25 @@ def test_filters_reach_the_scan(spark, sf001):
     assert "PushedFilters" in plan and "avgtone" in plan
     scan = plans.events_per_year(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<globaleventid:bigint,year:int>" in scan
+
+
+def test_routed_write_and_preview(spark, sf001, scratch):
+    from tidings.operators.checks import preview
+    from tidings.sinks.messages import write_routed
+    from tidings.sources.tables import read_table
+    events = read_table(spark, sf001, "news_events")
+    routed = countries.route_by_country(events)
+    write_routed(routed, f"{scratch}/topics")
+    stored = spark.read.parquet(f"{scratch}/topics")
+    assert stored.count() == events.count()
+    assert stored.filter(F.col("topic") == "nan").count() == events.filter(
+        F.col("actor1geo_countrycode").isNull() | (F.col("actor1geo_countrycode") == "")).count()
+    first = rows_of(preview(events.select("globaleventid"), 5, ["globaleventid"]))
+    assert first == sorted(rows_of(events.select("globaleventid")))[:5]
+
+
+def test_scale_conf_sizes_partitions():
+    from tidings.session import scale_conf
+    conf = scale_conf(100 * 1024**4)
+    assert int(conf["spark.sql.shuffle.partitions"]) == 409600
+    assert scale_conf(1)["spark.sql.shuffle.partitions"] == "200"

@@ -37,6 +37,25 @@ def build_session(app_name: str = "tidings", master: str | None = None,
     return builder.getOrCreate()
 
 
+def scale_conf(input_bytes: int, target_partition_bytes: int = 256 * 1024**2) -> dict[str, str]:
+    """Settings sized for an input of ``input_bytes``.
+
+    Scan splits and shuffle partitions aim at ``target_partition_bytes`` each
+    (so a task's data fits executor memory without spilling), and adaptive
+    execution coalesces partitions that turn out small and splits skewed
+    ones. For 100 TB this gives about 400,000 initial shuffle partitions,
+    which adaptive execution merges down after each stage.
+    """
+    partitions = max(200, -(-input_bytes // target_partition_bytes))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * target_partition_bytes),
+        "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    }
+
+
 def apply_runtime_conf(spark: SparkSession) -> None:
     """Set the runtime (non-static) defaults on an existing session."""
     for key, value in DEFAULT_CONF.items():
