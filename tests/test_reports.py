@@ -98,5 +98,5 @@ def test_routed_write_and_preview(spark, sf001, scratch):
 def test_scale_conf_sizes_partitions():
     from tidings.session import scale_conf
     conf = scale_conf(100 * 1024**4)
-    assert int(conf["spark.sql.shuffle.partitions"]) == 409600
+    assert int(conf["spark.sql.shuffle.partitions"]) == 40960
     assert scale_conf(1)["spark.sql.shuffle.partitions"] == "200"

@@ -37,16 +37,21 @@ def build_session(app_name: str = "tidings", master: str | None = None,
     return builder.getOrCreate()
 
 
-def scale_conf(input_bytes: int, target_partition_bytes: int = 256 * 1024**2) -> dict[str, str]:
+def scale_conf(input_bytes: int, target_partition_bytes: int = 256 * 1024**2,
+               shuffle_fraction: float = 0.1, max_shuffle_partitions: int = 50_000) -> dict[str, str]:
     """Settings sized for an input of ``input_bytes``.
 
-    Scan splits and shuffle partitions aim at ``target_partition_bytes`` each
-    (so a task's data fits executor memory without spilling), and adaptive
-    execution coalesces partitions that turn out small and splits skewed
-    ones. For 100 TB this gives about 400,000 initial shuffle partitions,
-    which adaptive execution merges down after each stage.
+    Scan splits aim at ``target_partition_bytes``. Shuffles carry far less
+    than the input (columns are pruned, rows filtered and partially
+    aggregated first), so shuffle partitions are sized for
+    ``shuffle_fraction`` of the input at the same target size, capped so the
+    map-by-reduce block count stays manageable; adaptive execution then
+    coalesces partitions that turn out small and splits skewed ones. For
+    100 TB this gives about 41,000 shuffle partitions.
     """
-    partitions = max(200, -(-input_bytes // target_partition_bytes))
+    shuffle_bytes = int(input_bytes * shuffle_fraction)
+    partitions = min(max_shuffle_partitions,
+                     max(200, -(-shuffle_bytes // target_partition_bytes)))
     return {
         "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
         "spark.sql.shuffle.partitions": str(partitions),
