@@ -139,3 +139,13 @@ def test_fanout_through_a_code_crosswalk(spark):
     assert rows_of(subscribers.notify_users(alerts, interests, walk)) == [(10, 1, "SZ", "a")]
     direct = sorted(rows_of(subscribers.notify_users(alerts, interests)))
     assert direct == [(10, 2, "CH", "b"), (11, 1, "SZ", "a")]
+
+
+def test_append_rerun_with_key_range(spark, scratch):
+    from tidings.sinks.tables import append_rows
+    old = spark.createDataFrame([(i, f"u{i}") for i in range(1, 6)], "id bigint, login string")
+    old.write.parquet(f"{scratch}/users")
+    new = spark.createDataFrame([(i, f"u{i}") for i in range(6, 9)], "id bigint, login string")
+    append_rows(spark, new, f"{scratch}/users", key_range=(6, 8))
+    out = append_rows(spark, new, f"{scratch}/users", key_range=(6, 8))
+    assert sorted(r[0] for r in rows_of(out.select("id"))) == list(range(1, 9))

@@ -228,9 +228,10 @@ def append_rows(spark: SparkSession, tables_dir: str, seed: int = SEED) -> DataF
     path = f"{work_dir(spark, 'append_rows')}/users"
     stored = write_snapshot(users, path)
     top, count = stored.agg(F.max("id"), F.count(F.lit(1))).first()
-    new = subscribers.generate_users(spark, _t(spark, tables_dir, "country_codes"),
-                                     max(1, count // 10), seed=seed, first_id=(top or 0) + 1)
-    return append_stored(spark, new.select(*users.columns), path)
+    first, n = (top or 0) + 1, max(1, count // 10)
+    new = subscribers.generate_users(spark, _t(spark, tables_dir, "country_codes"), n,
+                                     seed=seed, first_id=first)
+    return append_stored(spark, new.select(*users.columns), path, key_range=(first, first + n - 1))
 
 
 def add_columns(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -51,7 +51,8 @@ def only_new(df: DataFrame, stored: DataFrame | None, keys: list[str]) -> DataFr
 
 def append_new(df: DataFrame, path: str, keys: list[str], fmt: str = "parquet",
                batch_rows: int | None = None, partition_by: str | None = None,
-               partition_values: list | None = None) -> None:
+               partition_values: list | None = None,
+               key_range: tuple[int, int] | None = None) -> None:
     """Append the rows of ``df`` whose key is not stored yet at ``path``.
 
     Rerunning the same append, also after a failed attempt, neither loses
@@ -59,11 +60,16 @@ def append_new(df: DataFrame, path: str, keys: list[str], fmt: str = "parquet",
     nothing, and the key check skips what an earlier run stored. For a table
     partitioned by ``partition_by``, the check reads only the partitions in
     ``partition_values`` (those the new rows fall in), so its cost follows
-    the size of the append, not of the table.
+    the size of the append, not of the table. ``key_range`` (for a single
+    numeric key) bounds the check to the stored keys in that inclusive
+    range; the bound is pushed to the Parquet reader, which skips row groups
+    by their min/max statistics.
     """
     stored = stored_or_none(df.sparkSession, path, fmt)
     if stored is not None and partition_by and partition_values is not None:
         stored = stored.filter(F.col(partition_by).isin(list(partition_values)))
+    if stored is not None and key_range is not None:
+        stored = stored.filter(F.col(keys[0]).between(*key_range))
     fresh = only_new(df, stored, keys)
     writer = fresh.write.format(fmt).mode("append")
     if partition_by:
@@ -74,13 +80,15 @@ def append_new(df: DataFrame, path: str, keys: list[str], fmt: str = "parquet",
 
 
 def append_rows(spark: SparkSession, new_rows: DataFrame, table_path: str, key: str = "id",
-                batch_rows: int = 50_000, fmt: str = "parquet") -> DataFrame:
+                batch_rows: int = 50_000, fmt: str = "parquet",
+                key_range: tuple[int, int] | None = None) -> DataFrame:
     """Append rows whose ``key`` is not yet stored; return the whole table.
 
     Output files hold at most ``batch_rows`` rows each; each append commits
-    as a whole.
+    as a whole. ``key_range``, when the new keys are known to lie in it,
+    limits the stored-key check to that range.
     """
-    append_new(new_rows, table_path, [key], fmt=fmt, batch_rows=batch_rows)
+    append_new(new_rows, table_path, [key], fmt=fmt, batch_rows=batch_rows, key_range=key_range)
     return spark.read.format(fmt).load(table_path)
 
 
