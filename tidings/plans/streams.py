@@ -18,7 +18,8 @@ from tidings.plans.alerts import CONFIRMED_ALERTS_SQL, CRITICAL_EVENTS_SQL
 from tidings.plans.alerts import confirmed_alerts as confirmed_alerts_job
 from tidings.schemas import EVENT_LAYOUT, MENTION_LAYOUT
 from tidings.session import work_dir
-from tidings.sinks.messages import alert_message, decode_alert_messages, publish
+from tidings.sinks.messages import alert_message, blocks_of, decode_alert_messages, publish
+from tidings.sinks.tables import write_snapshot
 from tidings.sources.tables import read_table, stream_table
 from tidings.streaming import alerts as alert_streams
 from tidings.streaming import counts as count_streams
@@ -193,9 +194,10 @@ def publish_alerts(spark: SparkSession, tables_dir: str, topic: str = "notify")
     """Confirmed alerts sent as JSON messages to a notification folder
     (idempotently: a rerun sends nothing twice); returns the decoded
     fields of the messages sent."""
-    target = f"{work_dir(spark, 'notify')}/messages"
-    publish(alert_message(confirmed_alerts_job(spark, tables_dir), topic), target,
-            ["eventid", "country", "url"])
-    return decode_alert_messages(spark.read.parquet(target))
+    run = work_dir(spark, "notify")
+    alerts = write_snapshot(confirmed_alerts_job(spark, tables_dir), f"{run}/alerts")
+    publish(alert_message(alerts, topic), f"{run}/messages", ["eventid", "country", "url"],
+            blocks=blocks_of(alerts))
+    return decode_alert_messages(spark.read.parquet(f"{run}/messages"))
 
 

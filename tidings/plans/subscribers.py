@@ -15,6 +15,7 @@ from tidings.operators import checks, dimensions, subscribers
 from tidings.plans.alerts import CONFIRMED_ALERTS_SQL, EVENT_SCALE_DIM_SQL
 from tidings.plans.alerts import confirmed_alerts as confirmed_alerts_job
 from tidings.session import work_dir
+from tidings.sinks.messages import blocks_of, event_block
 from tidings.sinks.tables import append_new
 from tidings.sinks.tables import append_rows as append_stored
 from tidings.sinks.tables import write_snapshot
@@ -150,14 +151,17 @@ def notify_users(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     The alerts are stored first, so the size check before broadcasting them
     reads the stored table instead of recomputing the alert rule; the
-    notifications are published to a folder sink, keyed so that a rerun sends
-    nothing twice, and returned as sent.
+    notifications are published to a folder sink partitioned by event-id
+    block, keyed so that a rerun sends nothing twice (checking only the
+    blocks of these alerts), and returned as sent.
     """
     run = work_dir(spark, "notify_users")
     alerts = write_snapshot(confirmed_alerts_job(spark, tables_dir), f"{run}/alerts")
     notes = subscribers.notify_users(alerts, user_interests(spark, tables_dir))
-    append_new(notes, f"{run}/notifications", ["usersid", "eventid", "country", "url"])
-    return spark.read.parquet(f"{run}/notifications")
+    append_new(notes.withColumn("event_block", event_block()), f"{run}/notifications",
+               ["usersid", "eventid", "country", "url"], partition_by="event_block",
+               partition_values=blocks_of(alerts))
+    return spark.read.parquet(f"{run}/notifications").drop("event_block")
 
 
 def alert_fanout_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

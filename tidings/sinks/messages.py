@@ -14,13 +14,31 @@ from pyspark.sql import functions as F
 from tidings.sinks.tables import append_new
 
 
+#: Event ids per block of a message folder. Ids are assigned in
+#: increasing order, so a block covers a stretch of time.
+EVENT_BLOCK = 1_000_000
+
+
+def event_block(eventid: str | F.Column = "eventid") -> F.Column:
+    """The id block of an event id (``eventid div EVENT_BLOCK``)."""
+    c = F.col(eventid) if isinstance(eventid, str) else eventid
+    return F.floor(c / F.lit(EVENT_BLOCK)).cast("bigint")
+
+
+def blocks_of(df: DataFrame, eventid: str = "eventid") -> list[int]:
+    """The distinct id blocks of a small frame of alerts."""
+    return [r[0] for r in df.select(event_block(eventid).alias("b")).distinct().collect()]
+
+
 def publish(messages: DataFrame, target: str, ids: list[str], fmt: str = "parquet",
-            options: dict[str, str] | None = None) -> None:
+            options: dict[str, str] | None = None, blocks: list[int] | None = None) -> None:
     """Send ``(topic, key, value, ...)`` rows to ``target``.
 
     For ``fmt="kafka"`` only ``topic``, ``key`` and ``value`` are sent, with
     the broker options given. For a folder, rows whose ``ids`` are already
-    stored are skipped and the rest appended in one atomic job.
+    stored are skipped and the rest appended in one atomic job. With
+    ``blocks`` (the event-id blocks of the messages), the folder is
+    partitioned by block and the check reads only those blocks.
     """
     if fmt == "kafka":
         key = F.col("key").cast("binary") if "key" in messages.columns else F.lit(None).cast("binary")
@@ -30,7 +48,11 @@ def publish(messages: DataFrame, target: str, ids: list[str], fmt: str = "parque
             writer = writer.option(k, v)
         writer.save()
         return
-    append_new(messages, target, ids, fmt=fmt)
+    if blocks is None:
+        append_new(messages, target, ids, fmt=fmt)
+        return
+    append_new(messages.withColumn("event_block", event_block()), target, ids, fmt=fmt,
+               partition_by="event_block", partition_values=blocks)
 
 
 def read_messages(spark: SparkSession, target: str, fmt: str = "parquet") -> DataFrame:
