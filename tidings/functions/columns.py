@@ -57,6 +57,18 @@ def slot_text(ts: str | Column) -> Column:
     return F.date_format(col(ts), "yyyyMMddHHmmss")
 
 
+def with_column_once(df, name: str, expr: Column):
+    """Add column ``name`` so that ``expr`` is evaluated once per row.
+
+    Catalyst pushes a filter on a computed column below the projection that
+    computes it, substituting the expression, so an expensive expression
+    (JSON parsing, splitting a long line) used by both a filter and the
+    output would run twice. A one-element generator is a boundary filters on
+    its output cannot cross, so the expression runs once.
+    """
+    return df.select("*", F.explode(F.array(expr)).alias(name))
+
+
 def typed_field(text: Column, dtype: str) -> Column:
     """Convert one wire field to its typed value.
 

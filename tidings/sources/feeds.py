@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidings.functions.columns import feed_kind, file_name, typed_record
+from tidings.functions.columns import feed_kind, file_name, typed_record, with_column_once
 from tidings.schemas import EVENT_LAYOUT, FEED_FILE_SCHEMA, MENTION_LAYOUT
 
 #: Rows of the expansion: one per line, or one per unreadable file with
@@ -141,11 +141,11 @@ def classify_lines(lines: DataFrame, n_fields: int) -> DataFrame:
     """Add ``fields`` (the split line) and ``reason`` (NULL when the line is
     accepted): not valid UTF-8, or not exactly ``n_fields`` fields."""
     valid = F.is_valid_utf8(F.col("line").cast("string"))
-    fields = _fields(F.col("line"))
-    reason = (F.when(~valid, F.lit("invalid utf-8"))
+    split = with_column_once(lines, "fields", F.when(valid, _fields(F.col("line"))))
+    reason = (F.when(F.col("fields").isNull(), F.lit("invalid utf-8"))
               .when(F.size("fields") != n_fields,
                     F.format_string(f"expected {n_fields} fields, found %d", F.size("fields"))))
-    return lines.withColumn("fields", F.when(valid, fields)).withColumn("reason", reason)
+    return split.withColumn("reason", reason)
 
 
 def parse_records(classified: DataFrame, layout) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tidings.functions.columns import typed_record
+from tidings.functions.columns import typed_record, with_column_once
 from tidings.schemas import (EVENT_LAYOUT, EVENT_WIRE_SCHEMA, LOG_SCHEMA, MENTION_LAYOUT,
                              MENTION_WIRE_SCHEMA)
 
@@ -45,8 +45,9 @@ def _parse(log: DataFrame, topic: str, wire: StructType) -> DataFrame:
     schema = StructType(list(wire.fields) + [StructField(CORRUPT, StringType(), True)])
     parsed = F.from_json(F.col("value").cast("string"), schema,
                          {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
-    return (log.filter(F.col("topic") == topic)
-            .select("topic", "partition", "offset", "value", "timestamp", parsed.alias("m"))
+    messages = log.filter(F.col("topic") == topic).select(
+        "topic", "partition", "offset", "value", "timestamp")
+    return (with_column_once(messages, "m", parsed)
             .withColumn("_ok", F.col("m").isNotNull() & F.col(f"m.{CORRUPT}").isNull()))
 
 
