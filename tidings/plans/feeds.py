@@ -83,8 +83,12 @@ def land_feed(files: DataFrame, ending: str, layout, out: str, table: str) -> Da
         for df, name in ((records, table), (rejects, f"{table}_rejects")):
             append_new(df.withColumn("slot_day", slot_day(F.col("path"))), f"{out}/{name}",
                        ["path", "line_no"], partition_by="slot_day", partition_values=days)
+        # Quarantine records which files are unreadable and why; the files
+        # stay where they landed. Only file metadata is joined, so the scan
+        # skips the file contents.
         bad = feeds.unreadable_files(expanded)
-        append_new(chosen.join(bad, "path"), f"{out}/quarantine", ["path"])
+        listed = chosen.select("path", "modification_time", "length")
+        append_new(listed.join(bad, "path"), f"{out}/quarantine", ["path"])
     finally:
         expanded.unpersist()
     return stored_table(spark, f"{out}/{table}")
