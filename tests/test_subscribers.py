@@ -149,3 +149,9 @@ def test_append_rerun_with_key_range(spark, scratch):
     append_rows(spark, new, f"{scratch}/users", key_range=(6, 8))
     out = append_rows(spark, new, f"{scratch}/users", key_range=(6, 8))
     assert sorted(r[0] for r in rows_of(out.select("id"))) == list(range(1, 9))
+
+
+def test_seeded_continents(spark):
+    got = rows_of(dimensions.continents(spark).orderBy("id"))
+    assert len(got) == 7 and got[0] == (1, "AF", "Africa", 6255146)
+    assert [r[1] for r in got] == ["AF", "AS", "EU", "NA", "OC", "SA", "AN"]

@@ -19,9 +19,6 @@ from pyspark.sql import functions as F
 from tidings.functions.columns import at_or_beyond
 from tidings.functions.joins import bounded_broadcast
 
-ALERT_COLUMNS = ["eventid", "country", "url"]
-
-
 def event_scale_dim(scale: DataFrame, codes: DataFrame) -> DataFrame:
     """Impact score and name per category: inner join on the exact code.
 

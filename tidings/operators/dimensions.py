@@ -14,9 +14,6 @@ from pyspark.sql.types import StructType
 
 from tidings.schemas import TABLE_SCHEMAS
 
-COUNTRY_COLUMNS = ["id", "country_code", "country_name", "inet_users", "inet_rank",
-                   "population", "alpha3code"]
-
 # The seven continents of the gazetteer: code, name and gazetteer id.
 CONTINENTS = [
     (1, "AF", "Africa", 6255146),
@@ -115,6 +112,11 @@ def seed_dimension(spark: SparkSession, rows: list[tuple], schema: StructType) -
     return spark.createDataFrame(rows, schema)
 
 
+def continents(spark: SparkSession) -> DataFrame:
+    """The continents lookup, seeded from its literal rows."""
+    return seed_dimension(spark, CONTINENTS, TABLE_SCHEMAS["continents"])
+
+
 def cache_lookup(df: DataFrame, name: str) -> DataFrame:
     """Name a lookup for SQL and keep it in executor memory.
 

@@ -278,12 +278,6 @@ def create_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out
 
 
-def seed_continents(spark: SparkSession) -> DataFrame:
-    """The continents lookup from its literal rows."""
-    from tidings.schemas import TABLE_SCHEMAS
-    return dimensions.seed_dimension(spark, dimensions.CONTINENTS, TABLE_SCHEMAS["continents"])
-
-
 def scan_jdbc(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The impact-score lookup as stored (from its stored copy; a database
     is read with ``sources.lookups.scan_jdbc``)."""

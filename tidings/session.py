@@ -61,14 +61,6 @@ def scale_conf(input_bytes: int, target_partition_bytes: int = 256 * 1024**2,
     }
 
 
-def apply_runtime_conf(spark: SparkSession) -> None:
-    """Set the runtime (non-static) defaults on an existing session."""
-    for key, value in DEFAULT_CONF.items():
-        if key == "spark.ui.enabled":
-            continue
-        spark.conf.set(key, value)
-
-
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder.
 

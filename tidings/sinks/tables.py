@@ -23,8 +23,7 @@ def write_snapshot(df: DataFrame, path: str, fmt: str = "parquet",
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
-    return df.sparkSession.read.format(fmt).schema(df.schema).load(path) \
-        if not partition_by else df.sparkSession.read.format(fmt).load(path)
+    return df.sparkSession.read.format(fmt).load(path)
 
 
 def stored_or_none(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame | None:
