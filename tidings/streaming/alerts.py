@@ -45,18 +45,36 @@ def tag_and_union(events: DataFrame, mentions: DataFrame) -> DataFrame:
     return e.unionByName(m, allowMissingColumns=True)
 
 
-def batch_alerts(batch: DataFrame, dim: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Alerts of one tagged micro-batch, with its events and critical rows.
+def alerts_of_batch(events: DataFrame, mentions: DataFrame,
+                    dim: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Alerts and critical rows of one micro-batch's events and mentions.
 
     The emptiness test looks at the raw mentions of the batch, before any
     filter: a single irrelevant mention switches the fallback off.
     """
-    events = batch.filter(F.col("kind") == "event").select(*EVENT_COLUMNS)
-    mentions = batch.filter(F.col("kind") == "mention").select(*MENTION_COLUMNS)
     critical = ops.critical_events(events, dim)
     if mentions.isEmpty():
-        return ops.unconfirmed_alerts(critical), events, critical
-    return ops.confirmed_alerts(critical, ops.qualified_mentions(mentions)), events, critical
+        return ops.unconfirmed_alerts(critical), critical
+    return ops.confirmed_alerts(critical, ops.qualified_mentions(mentions)), critical
+
+
+def write_alert_batch(events: DataFrame, mentions: DataFrame, dim: DataFrame, out: str,
+                      batch_id: int) -> None:
+    """Write one batch's alerts to ``out/alerts`` and its counts of events,
+    mentions, critical rows and alerts to ``out/counts``."""
+    alerts, critical = alerts_of_batch(events, mentions, dim)
+    alerts = alerts.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_batch(alerts, f"{out}/alerts", batch_id)
+
+        def count(df: DataFrame, kind: str) -> DataFrame:
+            return df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(kind).alias("kind"), "n")
+
+        counts = (count(events, "events").unionByName(count(mentions, "mentions"))
+                  .unionByName(count(critical, "critical")).unionByName(count(alerts, "alerts")))
+        write_batch(counts, f"{out}/counts", batch_id)
+    finally:
+        alerts.unpersist()
 
 
 def run_alert_stream(events: DataFrame, mentions: DataFrame, dim: DataFrame, out: str,
@@ -68,18 +86,9 @@ def run_alert_stream(events: DataFrame, mentions: DataFrame, dim: DataFrame, out
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            alerts, batch_events, critical = batch_alerts(batch, dim)
-            alerts = alerts.persist(StorageLevel.MEMORY_AND_DISK)
-            write_batch(alerts, f"{out}/alerts", batch_id)
-            kinds = batch.groupBy(F.when(F.col("kind") == "event", "events")
-                                  .otherwise("mentions").alias("kind")) \
-                .agg(F.count(F.lit(1)).alias("n"))
-            extra = (critical.agg(F.count(F.lit(1)).alias("n"))
-                     .select(F.lit("critical").alias("kind"), "n")
-                     .unionByName(alerts.agg(F.count(F.lit(1)).alias("n"))
-                                  .select(F.lit("alerts").alias("kind"), "n")))
-            write_batch(kinds.unionByName(extra), f"{out}/counts", batch_id)
-            alerts.unpersist()
+            write_alert_batch(batch.filter(F.col("kind") == "event").select(*EVENT_COLUMNS),
+                              batch.filter(F.col("kind") == "mention").select(*MENTION_COLUMNS),
+                              dim, out, batch_id)
         finally:
             batch.unpersist()
 
@@ -87,6 +96,29 @@ def run_alert_stream(events: DataFrame, mentions: DataFrame, dim: DataFrame, out
                                checkpoint)
 
 
+def run_log_alert_stream(log: DataFrame, dim: DataFrame, out: str, checkpoint: str):
+    """Per-batch alerts from one stream of the message log carrying both the
+    event and the mention topic (a single subscription, so a micro-batch
+    holds whatever both topics delivered since the last one). Messages are
+    decoded per batch; torn messages are left out. Writes ``out/alerts`` and
+    ``out/counts`` as ``run_alert_stream`` does.
+    """
+    from tidings.sources import log as logsrc
+
+    dim = bounded_broadcast(dim)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            write_alert_batch(logsrc.event_records(batch).select(*EVENT_COLUMNS),
+                              logsrc.mention_records(batch).select(*MENTION_COLUMNS),
+                              dim, out, batch_id)
+        finally:
+            batch.unpersist()
+
+    return run_until_caught_up(log.writeStream.foreachBatch(handle), checkpoint)
+
+
 def run_event_time_alerts(events: DataFrame, mentions: DataFrame, dim: DataFrame, out: str,
                           checkpoint: str, watermark: str = "30 minutes",
                           match_within: str = "15 minutes"):
