@@ -65,8 +65,9 @@ def run_window_counts(events: DataFrame, out: str, checkpoint: str,
     keyed = _keyed(events, False)
     if allowed_lateness:
         windowed = (keyed.withWatermark("dateadded", allowed_lateness)
-                    .groupBy(F.window("dateadded", WINDOW).start.alias("window_start"), "country")
-                    .agg(F.count(F.lit(1)).alias("n")))
+                    .groupBy(F.window("dateadded", WINDOW).alias("w"), "country")
+                    .agg(F.count(F.lit(1)).alias("n"))
+                    .select(F.col("w.start").alias("window_start"), "country", "n"))
 
         def handle_final(batch: DataFrame, batch_id: int) -> None:
             write_batch(batch, out, batch_id)
