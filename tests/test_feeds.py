@@ -310,3 +310,15 @@ def test_messages_and_line_counts_match_python(spark, request, where):
     assert got_msgs == want_msgs
     got_counts = {r[0]: r[1:] for r in rows_of(plans.feed_file_line_counts(spark, tables))}
     assert got_counts == want_counts
+
+
+def test_landed_folder_reader(spark, scratch):
+    folder = os.path.join(scratch, "landing", "2019", "03")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "20190301120000.gkg.csv.zip"), "wb") as f:
+        f.write(_zip({"20190301120000.gkg.csv": b"x\ny\n"}))
+    with open(os.path.join(folder, "notes.txt"), "wb") as f:
+        f.write(b"not a feed file")
+    files = feeds.read_landed_files(spark, os.path.join(scratch, "landing"))
+    assert files.columns == ["path", "modification_time", "length", "content"]
+    assert sorted(r[0] for r in rows_of(feeds.ingest_raw_lines(files).select("value"))) == [b"x", b"y"]
