@@ -1,4 +1,5 @@
 import math
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -155,3 +156,22 @@ def test_seeded_continents(spark):
     got = rows_of(dimensions.continents(spark).orderBy("id"))
     assert len(got) == 7 and got[0] == (1, "AF", "Africa", 6255146)
     assert [r[1] for r in got] == ["AF", "AS", "EU", "NA", "OC", "SA", "AN"]
+
+
+def test_bucketed_users_and_prefs_join_without_shuffle(spark, sf001, scratch):
+    from tidings.sinks.tables import save_bucketed
+    from tidings.sources.tables import read_table
+    suffix = os.path.basename(scratch).replace("-", "_")
+    users = save_bucketed(read_table(spark, sf001, "users"), f"users_{suffix}", "id", 8,
+                          f"{scratch}/users")
+    prefs = save_bucketed(read_table(spark, sf001, "prefs"), f"prefs_{suffix}", "usersid", 8,
+                          f"{scratch}/prefs")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = subscribers.user_prefs(users, prefs)
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Exchange" not in plan
+        plain = subscribers.user_prefs(read_table(spark, sf001, "users"), read_table(spark, sf001, "prefs"))
+        assert sorted(rows_of(joined), key=str) == sorted(rows_of(plain), key=str)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

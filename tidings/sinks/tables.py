@@ -91,6 +91,19 @@ def append_rows(spark: SparkSession, new_rows: DataFrame, table_path: str, key:
     return spark.read.format(fmt).load(table_path)
 
 
+def save_bucketed(df: DataFrame, table: str, key: str, buckets: int, path: str) -> DataFrame:
+    """Store ``df`` as catalog table ``table`` at ``path``, hash-bucketed and
+    sorted by ``key``.
+
+    Two tables bucketed by their join keys into the same number of buckets
+    join bucket by bucket, with neither side shuffled; stored once, that
+    saves a full shuffle of both sides in every later join.
+    """
+    (df.write.format("parquet").bucketBy(buckets, key).sortBy(key).option("path", path)
+     .mode("overwrite").saveAsTable(table))
+    return df.sparkSession.table(table)
+
+
 def write_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str] | None = None,
                batch_rows: int = 50_000) -> None:
     """Append to a database table over JDBC, committing every ``batch_rows``."""
