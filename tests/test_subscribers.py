@@ -175,3 +175,11 @@ def test_bucketed_users_and_prefs_join_without_shuffle(spark, sf001, scratch):
         assert sorted(rows_of(joined), key=str) == sorted(rows_of(plain), key=str)
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_widen_adds_missing_columns(spark):
+    from tidings.schemas import TABLE_SCHEMAS
+    old = spark.createDataFrame([(1, "US", "United States")], "id int, country_code string, country_name string")
+    wide = dimensions.widen(old, TABLE_SCHEMAS["country_codes"])
+    assert wide.columns == TABLE_SCHEMAS["country_codes"].names
+    assert rows_of(wide) == [(1, "US", "United States", None, None, None, None)]

@@ -81,6 +81,16 @@ def country_weights(countries: DataFrame) -> DataFrame:
                             F.try_divide(F.col("inet_users").cast("double"), total).alias("weight"))
 
 
+def widen(df: DataFrame, schema: StructType) -> DataFrame:
+    """``df`` with every column of ``schema`` it lacks added as NULL, in the
+    schema's order, followed by any further columns of ``df``."""
+    present = set(df.columns)
+    cols = [F.col(f.name) if f.name in present else F.lit(None).cast(f.dataType).alias(f.name)
+            for f in schema.fields]
+    extra = [c for c in df.columns if c not in set(schema.names)]
+    return df.select(*cols, *extra)
+
+
 def add_columns(spark: SparkSession, table: str, columns: dict[str, str]) -> DataFrame:
     """Widen a stored catalog table by new nullable columns, in place.
 

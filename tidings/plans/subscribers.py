@@ -14,6 +14,7 @@ from tidings.operators import alerts as alert_ops
 from tidings.operators import checks, dimensions, subscribers
 from tidings.plans.alerts import CONFIRMED_ALERTS_SQL, EVENT_SCALE_DIM_SQL
 from tidings.plans.alerts import confirmed_alerts as confirmed_alerts_job
+from tidings.schemas import TABLE_SCHEMAS
 from tidings.session import work_dir
 from tidings.sinks.messages import blocks_of, event_block
 from tidings.sinks.tables import append_new
@@ -305,14 +306,16 @@ def scan_postal_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def build_subscriber_base(spark: SparkSession, tables_dir: str, seed: int = SEED) -> DataFrame:
     """The subscriber job end to end.
 
-    Merge internet figures into the countries, backfill alpha-3 codes,
+    Widen the countries by any missing figure columns, merge internet
+    figures into them, backfill alpha-3 codes,
     derive weights, generate as many subscribers as the stored table holds,
     give each a default preference row, and expose subscribers joined to
     their preferences. Each step writes a snapshot under one run folder.
     """
     run = work_dir(spark, "subscriber_base")
-    countries = dimensions.update_country_stats(_t(spark, tables_dir, "country_codes"),
-                                                _t(spark, tables_dir, "inet_stats"))
+    countries = dimensions.widen(_t(spark, tables_dir, "country_codes"),
+                                 TABLE_SCHEMAS["country_codes"])
+    countries = dimensions.update_country_stats(countries, _t(spark, tables_dir, "inet_stats"))
     countries = write_snapshot(
         dimensions.backfill_alpha3(countries, _t(spark, tables_dir, "iso_countrycodes")),
         f"{run}/country_codes")
