@@ -2,7 +2,7 @@
 
     python -m tidings <job> <tables_dir> [--out PATH] [--show N] [--master URL]
 
-With ``--out`` the result is written as Parquet (overwriting ``PATH``);
+With ``--out`` the result is written as Parquet to the new folder ``PATH``;
 otherwise the first ``--show`` rows are printed. ``python -m tidings --list``
 lists the jobs. Under ``spark-submit``, pass this file as the application.
 """
@@ -54,7 +54,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(f"tidings-{args.job}", master=args.master)
     result = registry[args.job](spark, args.tables_dir)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.mode("errorifexists").parquet(args.out)
     else:
         result.show(args.show, truncate=False)
     return 0

@@ -26,6 +26,18 @@ def write_snapshot(df: DataFrame, path: str, fmt: str = "parquet",
     return df.sparkSession.read.format(fmt).load(path)
 
 
+def committed(spark: SparkSession, path: str) -> bool:
+    """Whether a write job committed into ``path`` (its success marker
+    exists). Checking the marker reads no data."""
+    try:
+        spark.read.format("text").load(f"{path}/_SUCCESS")
+        return True
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc):
+            return False
+        raise
+
+
 def stored_or_none(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame | None:
     """The stored table at ``path``, or None when nothing is stored yet."""
     try:
@@ -100,7 +112,7 @@ def save_bucketed(df: DataFrame, table: str, key: str, buckets: int, path: str)
     saves a full shuffle of both sides in every later join.
     """
     (df.write.format("parquet").bucketBy(buckets, key).sortBy(key).option("path", path)
-     .mode("overwrite").saveAsTable(table))
+     .mode("errorifexists").saveAsTable(table))
     return df.sparkSession.table(table)
 
 

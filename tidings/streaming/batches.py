@@ -1,9 +1,10 @@
 """Helpers for micro-batch sinks.
 
-Each micro-batch writes its output into its own folder ``batch_id=<n>`` with
-overwrite, so a batch that is replayed after a failure (``foreachBatch`` is
-at-least-once) replaces its earlier output instead of adding to it. Readers
-see the batch id as a partition column.
+Each micro-batch writes its output into its own folder ``batch_id=<n>``. A
+batch that is replayed after a failure (``foreachBatch`` is at-least-once)
+finds its folder already committed and writes nothing, so output is never
+doubled and nothing is deleted. Readers see the batch id as a partition
+column.
 """
 
 from __future__ import annotations
@@ -13,10 +14,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
+from tidings.sinks.tables import committed
+
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write one micro-batch's rows to ``path/batch_id=<batch_id>``."""
-    df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+    """Write one micro-batch's rows to ``path/batch_id=<batch_id>``, unless
+    an earlier attempt of the same batch already committed there."""
+    target = f"{path}/batch_id={batch_id}"
+    if committed(df.sparkSession, target):
+        return
+    df.write.mode("append").parquet(target)
 
 
 def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
