@@ -40,14 +40,32 @@ def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFram
                      *[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
 
-def run_until_caught_up(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
-    """Run a stream over everything available now, then stop.
+def run_until_caught_up(writer: DataStreamWriter, checkpoint: str,
+                        trigger: str | None = None) -> StreamingQuery:
+    """Start a stream; by default run it over everything available now and
+    stop.
 
     The checkpoint records the processed input, so running again later
     processes only what arrived since (and a restart after a failure resumes
-    where the last committed batch ended).
+    where the last committed batch ended). With ``trigger`` (an interval such
+    as ``"20 seconds"``) the stream keeps running, one micro-batch per
+    interval, and the running query is returned.
     """
-    query = (writer.option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
+    writer = writer.option("checkpointLocation", checkpoint)
+    if trigger:
+        return writer.trigger(processingTime=trigger).start()
+    query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     return query
+
+
+def compact(spark: SparkSession, path: str, out: str, schema: StructType,
+            files: int | None = None) -> DataFrame:
+    """Merge the small per-batch outputs under ``path`` into one table at the
+    new folder ``out`` (with ``batch_id``), in ``files`` files or as many as
+    the data needs; the batch folders are left as they are."""
+    batches = read_batches(spark, path, schema)
+    if files:
+        batches = batches.repartition(files)
+    batches.write.mode("errorifexists").parquet(out)
+    return spark.read.parquet(out)

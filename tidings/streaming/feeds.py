@@ -39,7 +39,8 @@ def stream_landed_files(spark: SparkSession, folder: str, glob: str = "*.zip",
     return reader.load(folder).withColumnRenamed("modificationTime", "modification_time")
 
 
-def run_feed_ingest(files: DataFrame, kind: str, out: str, checkpoint: str):
+def run_feed_ingest(files: DataFrame, kind: str, out: str, checkpoint: str,
+                    trigger: str | None = None):
     """Land each micro-batch of new ``kind`` files (``events`` or
     ``mentions``) into ``out``."""
     from tidings.plans.feeds import land_feed
@@ -49,4 +50,4 @@ def run_feed_ingest(files: DataFrame, kind: str, out: str, checkpoint: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
         land_feed(batch, ending, layout, out, kind)
 
-    return run_until_caught_up(files.writeStream.foreachBatch(handle), checkpoint)
+    return run_until_caught_up(files.writeStream.foreachBatch(handle), checkpoint, trigger)

@@ -22,7 +22,8 @@ TOPICS = {
 }
 
 
-def run_topic_records(log: DataFrame, kind: str, out: str, checkpoint: str):
+def run_topic_records(log: DataFrame, kind: str, out: str, checkpoint: str,
+                      trigger: str | None = None):
     """Decode one topic (``events`` or ``mentions``) of a log stream into
     ``out/<kind>`` with rejected messages in ``out/<kind>_rejects``."""
     topic, layout, wire = TOPICS[kind]
@@ -36,11 +37,11 @@ def run_topic_records(log: DataFrame, kind: str, out: str, checkpoint: str):
         finally:
             batch.unpersist()
 
-    return run_until_caught_up(log.writeStream.foreachBatch(handle), checkpoint)
+    return run_until_caught_up(log.writeStream.foreachBatch(handle), checkpoint, trigger)
 
 
 def run_log_to_tables(log: DataFrame, out: str, checkpoint: str,
-                      raw_topic: str = logsrc.GKG_TOPIC):
+                      raw_topic: str = logsrc.GKG_TOPIC, trigger: str | None = None):
     """Land every topic of the log: typed events and mentions, raw
     knowledge-graph lines, and rejected messages."""
 
@@ -57,4 +58,4 @@ def run_log_to_tables(log: DataFrame, out: str, checkpoint: str,
         finally:
             batch.unpersist()
 
-    return run_until_caught_up(log.writeStream.foreachBatch(handle), checkpoint)
+    return run_until_caught_up(log.writeStream.foreachBatch(handle), checkpoint, trigger)
