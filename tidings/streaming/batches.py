@@ -59,6 +59,18 @@ def run_until_caught_up(writer: DataStreamWriter, checkpoint: str,
     return query
 
 
+def run_to_folder(stream: DataFrame, out: str, checkpoint: str,
+                  trigger: str | None = None) -> StreamingQuery:
+    """Write a stream of rows (any stateless rule applied to a stream, such
+    as the tone watch, keyword tracking or routing) into per-batch folders
+    under ``out``."""
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, out, batch_id)
+
+    return run_until_caught_up(stream.writeStream.foreachBatch(handle), checkpoint, trigger)
+
+
 def compact(spark: SparkSession, path: str, out: str, schema: StructType,
             files: int | None = None) -> DataFrame:
     """Merge the small per-batch outputs under ``path`` into one table at the
