@@ -122,6 +122,7 @@ def test_create_tables_and_build_base(spark, sf0001):
     desc = dict((r[0], r[2]) for r in rows_of(plans.create_tables(spark, sf0001)))
     assert desc["users"] == spark.read.parquet(f"{sf0001}/users.parquet").count()
     assert desc["geonames"] == 0
+    assert desc["userprefs"] == plans.user_prefs(spark, sf0001).count()
     base = plans.build_subscriber_base(spark, sf0001)
     n = spark.read.parquet(f"{sf0001}/users.parquet").count()
     assert base.count() == n

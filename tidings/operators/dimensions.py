@@ -104,7 +104,8 @@ def add_columns(spark: SparkSession, table: str, columns: dict[str, str]) -> Dat
 def create_tables(spark: SparkSession, database: str, location: str,
                   schemas: dict[str, StructType] | None = None) -> list[str]:
     """Declare the subscriber, lookup and gazetteer tables in a catalog
-    database whose data lives under ``location``. Returns the table names."""
+    database whose data lives under ``location``, and the ``userprefs`` view
+    of subscribers joined to their preferences. Returns the table names."""
     schemas = schemas or TABLE_SCHEMAS
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
     names = []
@@ -114,6 +115,12 @@ def create_tables(spark: SparkSession, database: str, location: str,
             spark.catalog.createTable(qualified, path=f"{location}/{name}", source="parquet",
                                       schema=schema)
         names.append(qualified)
+    if {"users", "prefs"} <= set(schemas):
+        spark.sql(f"""
+            CREATE OR REPLACE VIEW {database}.userprefs AS
+            SELECT p.usersid, u.fname, u.lname, u.countrycode,
+                   p.pref1, p.pref2, p.pref3, p.pref4, p.pref5
+            FROM {database}.prefs p JOIN {database}.users u ON p.usersid = u.id""")
     return names
 
 

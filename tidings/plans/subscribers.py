@@ -253,8 +253,8 @@ def add_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def create_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Declare the subscriber, lookup and gazetteer tables in a fresh
-    catalog database, load those the folder holds, and describe each table:
-    ``(table_name, n_columns, n_rows)``."""
+    catalog database, load those the folder holds, and describe each table
+    and the ``userprefs`` view: ``(table_name, n_columns, n_rows)``."""
     run = work_dir(spark, "catalog")
     database = "tidings_" + run.rsplit("/", 1)[1][:12]
     names = dimensions.create_tables(spark, database, run)
@@ -273,6 +273,10 @@ def create_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
         parts.append(spark.table(qualified).agg(F.count(F.lit(1)).alias("n_rows"))
                      .select(F.lit(name).alias("table_name"),
                              F.lit(len(target.columns)).alias("n_columns"), "n_rows"))
+    view = spark.table(f"{database}.userprefs")
+    parts.append(view.agg(F.count(F.lit(1)).alias("n_rows"))
+                 .select(F.lit("userprefs").alias("table_name"),
+                         F.lit(len(view.columns)).alias("n_columns"), "n_rows"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
