@@ -4,7 +4,8 @@ Two modes:
 
 * **Per batch** (``run_alert_stream``): events and mentions arrive on two
   streams that are tagged and unioned into one query, so both sides of a
-  micro-batch are seen together. In each batch, critical events are
+  micro-batch are seen together (``run_log_alert_stream`` does the same from
+  one subscription to the message log that carries both topics). In each batch, critical events are
   confirmed by the batch's qualified mentions; a batch with no mentions at
   all sends every critical event unconfirmed. Events and mentions meet only
   within one batch. Per-batch counts of events, mentions, critical events and
@@ -25,6 +26,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tidings.functions.joins import bounded_broadcast
 from tidings.operators import alerts as ops
+from tidings.sources import log as logsrc
 from tidings.streaming.batches import run_until_caught_up, write_batch
 
 EVENT_COLUMNS = ["globaleventid", "isrootevent", "eventcode", "avgtone",
@@ -104,8 +106,6 @@ def run_log_alert_stream(log: DataFrame, dim: DataFrame, out: str, checkpoint: s
     decoded per batch; torn messages are left out. Writes ``out/alerts`` and
     ``out/counts`` as ``run_alert_stream`` does.
     """
-    from tidings.sources import log as logsrc
-
     dim = bounded_broadcast(dim)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
