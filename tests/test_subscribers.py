@@ -184,3 +184,13 @@ def test_widen_adds_missing_columns(spark):
     wide = dimensions.widen(old, TABLE_SCHEMAS["country_codes"])
     assert wide.columns == TABLE_SCHEMAS["country_codes"].names
     assert rows_of(wide) == [(1, "US", "United States", None, None, None, None)]
+
+
+def test_generated_users_do_not_depend_on_partitioning(spark, sf001):
+    from tidings.sources.tables import read_table
+    countries = read_table(spark, sf001, "country_codes")
+    many = subscribers.generate_users(spark, countries, 5000, seed=9, rows_per_partition=100)
+    few = subscribers.generate_users(spark, countries, 5000, seed=9, rows_per_partition=10_000)
+    assert many.exceptAll(few).count() == 0 and few.exceptAll(many).count() == 0
+    other_seed = subscribers.generate_users(spark, countries, 5000, seed=10)
+    assert other_seed.exceptAll(few).count() > 0
