@@ -84,6 +84,13 @@ STREAM_MENTION_RECORDS_SQL = _records_sql("feed.mentions", MENTION_LAYOUT)
 STREAM_RECORDS_SQL = _records_sql("feed.events", EVENT_LAYOUT)
 
 
+def _state_partitions(spark: SparkSession) -> int:
+    """Shuffle (and state-store) partitions for the stream jobs: their state
+    is small and bounded (countries, or join state under a watermark), so
+    one partition per core is enough whatever the session default."""
+    return spark.sparkContext.defaultParallelism
+
+
 def _streams(spark: SparkSession, tables_dir: str, *names: str) -> list[DataFrame]:
     return [stream_table(spark, tables_dir, n, max_files_per_trigger=1) for n in names]
 
@@ -98,7 +105,8 @@ def _run_alert_stream(spark: SparkSession, tables_dir: str) -> str:
     run = work_dir(spark, "alert_stream")
     events, mentions = _streams(spark, tables_dir, "news_events", "event_mentions")
     alert_streams.run_alert_stream(events, mentions, _dim(spark, tables_dir), run,
-                                   f"{run}/_checkpoint")
+                                   f"{run}/_checkpoint",
+                                   state_partitions=_state_partitions(spark))
     return run
 
 
@@ -124,7 +132,8 @@ def event_time_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = work_dir(spark, "event_time_alerts")
     events, mentions = _streams(spark, tables_dir, "news_events", "event_mentions")
     alert_streams.run_event_time_alerts(events, mentions, _dim(spark, tables_dir), run,
-                                        f"{run}/_checkpoint")
+                                        f"{run}/_checkpoint",
+                                        state_partitions=_state_partitions(spark))
     return read_batches(spark, f"{run}/alerts", alert_streams.ALERT_SCHEMA).drop("batch_id")
 
 
@@ -133,7 +142,8 @@ def stream_country_counts(spark: SparkSession, tables_dir: str, root_only: bool
     run = work_dir(spark, "country_counts")
     (events,) = _streams(spark, tables_dir, "news_events")
     count_streams.run_country_counts(events, f"{run}/counts", f"{run}/_checkpoint",
-                                     root_only=root_only)
+                                     root_only=root_only,
+                                     state_partitions=_state_partitions(spark))
     return count_streams.latest_counts(spark, f"{run}/counts")
 
 
@@ -146,7 +156,8 @@ def windowed_country_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Events per 15-minute publication window and country, late rows included."""
     run = work_dir(spark, "window_counts")
     (events,) = _streams(spark, tables_dir, "news_events")
-    count_streams.run_window_counts(events, f"{run}/counts", f"{run}/_checkpoint")
+    count_streams.run_window_counts(events, f"{run}/counts", f"{run}/_checkpoint",
+    state_partitions=_state_partitions(spark))
     return count_streams.summed_window_counts(spark, f"{run}/counts")
 
 
@@ -155,14 +166,16 @@ def publish_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     ``(batch_id, topic, value)``."""
     run = work_dir(spark, "discover")
     (events,) = _streams(spark, tables_dir, "news_events")
-    count_streams.run_country_messages(events, f"{run}/messages", f"{run}/_checkpoint")
+    count_streams.run_country_messages(events, f"{run}/messages", f"{run}/_checkpoint",
+    state_partitions=_state_partitions(spark))
     return read_batches(spark, f"{run}/messages", count_streams.MESSAGE_SCHEMA)
 
 
 def _log_records(spark: SparkSession, tables_dir: str, kind: str) -> DataFrame:
     run = work_dir(spark, f"log_{kind}")
     (log,) = _streams(spark, tables_dir, "topic_log")
-    log_streams.run_topic_records(log, kind, run, f"{run}/_checkpoint")
+    log_streams.run_topic_records(log, kind, run, f"{run}/_checkpoint",
+    state_partitions=_state_partitions(spark))
     return spark.read.parquet(f"{run}/{kind}").drop("batch_id")
 
 
@@ -181,7 +194,8 @@ def log_to_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines and rejects; returns the rows landed per table."""
     run = work_dir(spark, "log_tables")
     (log,) = _streams(spark, tables_dir, "topic_log")
-    log_streams.run_log_to_tables(log, run, f"{run}/_checkpoint")
+    log_streams.run_log_to_tables(log, run, f"{run}/_checkpoint",
+    state_partitions=_state_partitions(spark))
     parts = [spark.read.parquet(f"{run}/{t}").agg(F.count(F.lit(1)).alias("n"))
              .select(F.lit(t).alias("table"), "n") for t in ("events", "mentions", "gkg", "rejects")]
     out = parts[0]

@@ -80,7 +80,8 @@ def write_alert_batch(events: DataFrame, mentions: DataFrame, dim: DataFrame, ou
 
 
 def run_alert_stream(events: DataFrame, mentions: DataFrame, dim: DataFrame, out: str,
-                     checkpoint: str, trigger: str | None = None):
+                     checkpoint: str, trigger: str | None = None,
+                     state_partitions: int | None = None):
     """Per-batch alerts to ``out/alerts`` and per-batch counts (events,
     mentions, critical, alerts) to ``out/counts``."""
     dim = bounded_broadcast(dim)
@@ -95,11 +96,12 @@ def run_alert_stream(events: DataFrame, mentions: DataFrame, dim: DataFrame, out
             batch.unpersist()
 
     return run_until_caught_up(tag_and_union(events, mentions).writeStream.foreachBatch(handle),
-                               checkpoint, trigger)
+                               checkpoint, trigger, state_partitions)
 
 
 def run_log_alert_stream(log: DataFrame, dim: DataFrame, out: str, checkpoint: str,
-                         trigger: str | None = None):
+                         trigger: str | None = None,
+                         state_partitions: int | None = None):
     """Per-batch alerts from one stream of the message log carrying both the
     event and the mention topic (a single subscription, so a micro-batch
     holds whatever both topics delivered since the last one). Messages are
@@ -117,12 +119,14 @@ def run_log_alert_stream(log: DataFrame, dim: DataFrame, out: str, checkpoint: s
         finally:
             batch.unpersist()
 
-    return run_until_caught_up(log.writeStream.foreachBatch(handle), checkpoint, trigger)
+    return run_until_caught_up(log.writeStream.foreachBatch(handle),
+                               checkpoint, trigger, state_partitions)
 
 
 def run_event_time_alerts(events: DataFrame, mentions: DataFrame, dim: DataFrame, out: str,
                           checkpoint: str, watermark: str = "30 minutes",
-                          match_within: str = "15 minutes", trigger: str | None = None):
+                          match_within: str = "15 minutes", trigger: str | None = None,
+                          state_partitions: int | None = None):
     """Alerts matched by event time across batches, each event id once.
 
     A qualified mention confirms an event when its event time lies within
@@ -145,5 +149,5 @@ def run_event_time_alerts(events: DataFrame, mentions: DataFrame, dim: DataFrame
         write_batch(batch, f"{out}/alerts", batch_id)
 
     return run_until_caught_up(confirmed.writeStream.outputMode("append").foreachBatch(handle),
-                               checkpoint, trigger)
+                               checkpoint, trigger, state_partitions)
 

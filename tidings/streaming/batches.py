@@ -41,7 +41,8 @@ def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFram
 
 
 def run_until_caught_up(writer: DataStreamWriter, checkpoint: str,
-                        trigger: str | None = None) -> StreamingQuery:
+                        trigger: str | None = None,
+                        state_partitions: int | None = None) -> StreamingQuery:
     """Start a stream; by default run it over everything available now and
     stop.
 
@@ -50,17 +51,30 @@ def run_until_caught_up(writer: DataStreamWriter, checkpoint: str,
     where the last committed batch ended). With ``trigger`` (an interval such
     as ``"20 seconds"``) the stream keeps running, one micro-batch per
     interval, and the running query is returned.
+
+    ``state_partitions`` sets the shuffle partitions the query starts with;
+    for a new checkpoint that fixes the number of state-store partitions of
+    its stateful operators (size it to the state, not to the input).
     """
     writer = writer.option("checkpointLocation", checkpoint)
-    if trigger:
-        return writer.trigger(processingTime=trigger).start()
-    query = writer.trigger(availableNow=True).start()
+    spark = SparkSession.getActiveSession()
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key) if spark and state_partitions else None
+    if previous is not None:
+        spark.conf.set(key, str(state_partitions))
+    try:
+        if trigger:
+            return writer.trigger(processingTime=trigger).start()
+        query = writer.trigger(availableNow=True).start()
+    finally:
+        if previous is not None:
+            spark.conf.set(key, previous)
     query.awaitTermination()
     return query
 
 
 def run_to_folder(stream: DataFrame, out: str, checkpoint: str,
-                  trigger: str | None = None) -> StreamingQuery:
+                  trigger: str | None = None, state_partitions: int | None = None) -> StreamingQuery:
     """Write a stream of rows (any stateless rule applied to a stream, such
     as the tone watch, keyword tracking or routing) into per-batch folders
     under ``out``."""
@@ -68,7 +82,8 @@ def run_to_folder(stream: DataFrame, out: str, checkpoint: str,
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, out, batch_id)
 
-    return run_until_caught_up(stream.writeStream.foreachBatch(handle), checkpoint, trigger)
+    return run_until_caught_up(stream.writeStream.foreachBatch(handle), checkpoint, trigger,
+                               state_partitions)
 
 
 def compact(spark: SparkSession, path: str, out: str, schema: StructType,

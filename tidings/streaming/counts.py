@@ -41,7 +41,8 @@ def _keyed(events: DataFrame, root_only: bool) -> DataFrame:
 
 
 def run_country_counts(events: DataFrame, out: str, checkpoint: str, root_only: bool = False,
-                       trigger: str | None = None):
+                       trigger: str | None = None,
+                       state_partitions: int | None = None):
     """Running counts per first-actor place country (blank and NULL form
     the group ``""``), written per batch in update mode."""
     counts = _keyed(events, root_only).groupBy("country").agg(F.count(F.lit(1)).alias("n"))
@@ -50,7 +51,7 @@ def run_country_counts(events: DataFrame, out: str, checkpoint: str, root_only:
         write_batch(batch, out, batch_id)
 
     return run_until_caught_up(counts.writeStream.outputMode("update").foreachBatch(handle),
-                               checkpoint, trigger)
+                               checkpoint, trigger, state_partitions)
 
 
 def latest_counts(spark: SparkSession, out: str) -> DataFrame:
@@ -61,7 +62,8 @@ def latest_counts(spark: SparkSession, out: str) -> DataFrame:
 
 
 def run_window_counts(events: DataFrame, out: str, checkpoint: str,
-                      allowed_lateness: str | None = None, trigger: str | None = None):
+                      allowed_lateness: str | None = None, trigger: str | None = None,
+                      state_partitions: int | None = None):
     """Events per (15-minute window of ``dateadded``, country)."""
     keyed = _keyed(events, False)
     if allowed_lateness:
@@ -74,14 +76,15 @@ def run_window_counts(events: DataFrame, out: str, checkpoint: str,
             write_batch(batch, out, batch_id)
 
         return run_until_caught_up(windowed.writeStream.outputMode("append")
-                                   .foreachBatch(handle_final), checkpoint, trigger)
+                                   .foreachBatch(handle_final), checkpoint, trigger, state_partitions)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         partial = (batch.groupBy(F.window("dateadded", WINDOW).start.alias("window_start"),
                                  "country").agg(F.count(F.lit(1)).alias("n")))
         write_batch(partial, out, batch_id)
 
-    return run_until_caught_up(keyed.writeStream.foreachBatch(handle), checkpoint, trigger)
+    return run_until_caught_up(keyed.writeStream.foreachBatch(handle),
+                               checkpoint, trigger, state_partitions)
 
 
 def summed_window_counts(spark: SparkSession, out: str) -> DataFrame:
@@ -93,7 +96,8 @@ def summed_window_counts(spark: SparkSession, out: str) -> DataFrame:
 
 def run_country_messages(events: DataFrame, out: str, checkpoint: str,
                          topic: str = "discover", root_only: bool = False,
-                         trigger: str | None = None):
+                         trigger: str | None = None,
+                         state_partitions: int | None = None):
     """Each batch's per-country counts as JSON messages to ``topic``."""
     keyed = _keyed(events, root_only)
 
@@ -103,4 +107,5 @@ def run_country_messages(events: DataFrame, out: str, checkpoint: str,
                                  F.to_json(F.struct("country", "n")).alias("value"))
         write_batch(messages, out, batch_id)
 
-    return run_until_caught_up(keyed.writeStream.foreachBatch(handle), checkpoint, trigger)
+    return run_until_caught_up(keyed.writeStream.foreachBatch(handle),
+                               checkpoint, trigger, state_partitions)

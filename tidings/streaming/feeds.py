@@ -40,7 +40,8 @@ def stream_landed_files(spark: SparkSession, folder: str, glob: str = "*.zip",
 
 
 def run_feed_ingest(files: DataFrame, kind: str, out: str, checkpoint: str,
-                    trigger: str | None = None):
+                    trigger: str | None = None,
+                    state_partitions: int | None = None):
     """Land each micro-batch of new ``kind`` files (``events`` or
     ``mentions``) into ``out``."""
     from tidings.plans.feeds import land_feed
@@ -50,4 +51,5 @@ def run_feed_ingest(files: DataFrame, kind: str, out: str, checkpoint: str,
     def handle(batch: DataFrame, batch_id: int) -> None:
         land_feed(batch, ending, layout, out, kind)
 
-    return run_until_caught_up(files.writeStream.foreachBatch(handle), checkpoint, trigger)
+    return run_until_caught_up(files.writeStream.foreachBatch(handle),
+                               checkpoint, trigger, state_partitions)

@@ -23,7 +23,8 @@ TOPICS = {
 
 
 def run_topic_records(log: DataFrame, kind: str, out: str, checkpoint: str,
-                      trigger: str | None = None):
+                      trigger: str | None = None,
+                      state_partitions: int | None = None):
     """Decode one topic (``events`` or ``mentions``) of a log stream into
     ``out/<kind>`` with rejected messages in ``out/<kind>_rejects``."""
     topic, layout, wire = TOPICS[kind]
@@ -37,11 +38,13 @@ def run_topic_records(log: DataFrame, kind: str, out: str, checkpoint: str,
         finally:
             batch.unpersist()
 
-    return run_until_caught_up(log.writeStream.foreachBatch(handle), checkpoint, trigger)
+    return run_until_caught_up(log.writeStream.foreachBatch(handle),
+                               checkpoint, trigger, state_partitions)
 
 
 def run_log_to_tables(log: DataFrame, out: str, checkpoint: str,
-                      raw_topic: str = logsrc.GKG_TOPIC, trigger: str | None = None):
+                      raw_topic: str = logsrc.GKG_TOPIC, trigger: str | None = None,
+                      state_partitions: int | None = None):
     """Land every topic of the log: typed events and mentions, raw
     knowledge-graph lines, and rejected messages."""
 
@@ -58,4 +61,5 @@ def run_log_to_tables(log: DataFrame, out: str, checkpoint: str,
         finally:
             batch.unpersist()
 
-    return run_until_caught_up(log.writeStream.foreachBatch(handle), checkpoint, trigger)
+    return run_until_caught_up(log.writeStream.foreachBatch(handle),
+                               checkpoint, trigger, state_partitions)
