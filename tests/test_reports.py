@@ -100,3 +100,14 @@ def test_scale_conf_sizes_partitions():
     conf = scale_conf(100 * 1024**4)
     assert int(conf["spark.sql.shuffle.partitions"]) == 40960
     assert scale_conf(1)["spark.sql.shuffle.partitions"] == "200"
+
+
+def test_command_line_runner(spark, sf001, scratch, capsys):
+    from tidings.__main__ import jobs, main
+    assert {"confirmed_alerts", "top_categories", "notify_users"} <= set(jobs())
+    assert main(["--list"]) == 0
+    assert "confirmed_alerts" in capsys.readouterr().out
+    assert main(["events_per_year", sf001, "--out", f"{scratch}/years"]) == 0
+    assert spark.read.parquet(f"{scratch}/years").count() == plans.events_per_year(spark, sf001).count()
+    with pytest.raises(Exception):
+        main(["events_per_year", sf001, "--out", f"{scratch}/years"])
