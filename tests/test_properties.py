@@ -79,3 +79,20 @@ def test_repeated_mentions_change_nothing_and_routing_keeps_rows(spark, sf001):
     twice = ops.confirmed_alerts(critical, ops.qualified_mentions(mentions.unionByName(mentions)))
     assert sorted(rows_of(once), key=str) == sorted(rows_of(twice), key=str)
     assert countries.route_by_country(events).count() == events.count()
+
+
+PYTHON_NODES = ("PythonUDF", "BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas")
+
+
+def test_only_archive_expansion_runs_python(spark, sf001):
+    from tidings.plans import alerts, feeds, log, reports, subscribers
+    jobs = [alerts.confirmed_alerts, alerts.unconfirmed_alerts, log.alerts_from_log,
+            reports.top_categories, reports.events_per_country, reports.country_tone_watch,
+            reports.track_keywords, reports.storage_by_schema, reports.topic_message_count,
+            subscribers.user_interests, subscribers.alert_fanout_counts, subscribers.weighted_assign,
+            subscribers.update_country_stats, subscribers.user_prefs, feeds.feed_manifest]
+    for job in jobs:
+        plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+        assert not any(node in plan for node in PYTHON_NODES), job.__name__
+    expansion = feeds.feed_file_line_counts(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "MapInPandas" in expansion
