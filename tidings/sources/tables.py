@@ -8,8 +8,6 @@ it watches the containing folder with a file-name filter.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -33,16 +31,21 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str,
     """Read a table as a stream of the files that land in it.
 
     The schema is taken from the stored files when not given (a stream source
-    needs it up front). ``max_files_per_trigger`` bounds each micro-batch.
+    needs it up front). ``max_files_per_trigger`` bounds each micro-batch. A
+    table stored as a single file is streamed by watching its folder with a
+    file-name filter; whether it is a single file is read from Spark's own
+    file listing, so this works on any file system.
     """
     path = table_path(tables_dir, name)
+    stored = spark.read.parquet(path)
     if schema is None:
-        schema = spark.read.parquet(path).schema
+        schema = stored.schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    local = path[len("file:"):] if path.startswith("file:") else path
-    if os.path.isfile(local):
-        folder, file = os.path.split(path)
+    file = f"{name}.parquet"
+    listed = stored.inputFiles()
+    if len(listed) == 1 and listed[0].rstrip("/").endswith("/" + file):
+        folder = path.rstrip("/")[: -len(file)].rstrip("/")
         return reader.option("pathGlobFilter", file).parquet(folder)
     return reader.parquet(path)
