@@ -13,14 +13,17 @@ import uuid
 from pyspark.sql import SparkSession
 
 #: Settings every job relies on: UTC times, adaptive execution (runtime
-#: partition coalescing, skew-join splitting, broadcast promotion) and Arrow
-#: transfer for the few pandas steps.
+#: partition coalescing, skew-join splitting, broadcast promotion) and
+#: byte-bounded Arrow transfer for the few pandas steps.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Arrow batches into pandas steps are bounded by bytes as well as rows:
+    # a row of landed files carries a whole archive.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(64 * 1024 * 1024),
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
 }
@@ -58,6 +61,7 @@ def scale_conf(input_bytes: int, target_partition_bytes: int = 256 * 1024**2,
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * target_partition_bytes),
         "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+        "spark.sql.execution.arrow.maxBytesPerBatch": str(64 * 1024 * 1024),
     }
 
 

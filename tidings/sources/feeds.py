@@ -9,7 +9,8 @@ lines are built-in Spark expressions.
 A ZIP cannot be split, so parallelism comes from the number of files: the
 files are spread over tasks by path before expansion. Each task holds one
 archive's members in memory at a time and yields their lines in bounded
-chunks.
+chunks; the archives reach Python in Arrow batches bounded by bytes
+(``spark.sql.execution.arrow.maxBytesPerBatch`` in the session settings).
 """
 
 from __future__ import annotations
