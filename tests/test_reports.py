@@ -111,3 +111,14 @@ def test_command_line_runner(spark, sf001, scratch, capsys):
     assert spark.read.parquet(f"{scratch}/years").count() == plans.events_per_year(spark, sf001).count()
     with pytest.raises(Exception):
         main(["events_per_year", sf001, "--out", f"{scratch}/years"])
+
+
+def test_year_partitioned_archive_prunes_and_keeps_results(spark, sf001, scratch):
+    from tidings.sinks.tables import store_partitioned
+    from tidings.sources.tables import read_table
+    events = read_table(spark, sf001, "news_events")
+    stored = store_partitioned(events, f"{scratch}/archive", ["year"], files_per_partition=2)
+    assert sorted(rows_of(reports.events_per_year(stored)), key=str) == \
+        sorted(rows_of(reports.events_per_year(events)), key=str)
+    plan = stored.filter(F.col("year") == 2019)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(year" in plan

@@ -103,6 +103,26 @@ def append_rows(spark: SparkSession, new_rows: DataFrame, table_path: str, key:
     return spark.read.format(fmt).load(table_path)
 
 
+def store_partitioned(df: DataFrame, path: str, by: list[str], fmt: str = "parquet",
+                      files_per_partition: int | None = None) -> DataFrame:
+    """Store ``df`` at the new folder ``path`` partitioned by the columns
+    ``by`` (for the event archive: ``year``), and return it read back.
+
+    Filters on those columns then prune whole folders before any file is
+    opened. Rows are clustered by the partition columns first, so each task
+    writes few files per partition; ``files_per_partition`` spreads a large
+    partition over that many files by a hash of the row instead of writing
+    it from a single task.
+    """
+    if files_per_partition:
+        clustered = df.repartition(*[F.col(c) for c in by],
+                                   F.pmod(F.xxhash64(*df.columns), F.lit(files_per_partition)))
+    else:
+        clustered = df.sortWithinPartitions(*by)
+    clustered.write.format(fmt).mode("errorifexists").partitionBy(*by).save(path)
+    return df.sparkSession.read.format(fmt).load(path)
+
+
 def save_bucketed(df: DataFrame, table: str, key: str, buckets: int, path: str) -> DataFrame:
     """Store ``df`` as catalog table ``table`` at ``path``, hash-bucketed and
     sorted by ``key``.
