@@ -102,14 +102,18 @@ def stored_table(spark: SparkSession, path: str) -> DataFrame:
 def zip_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every line of every member of every readable landed archive.
 
-    Unreadable archives are reported to ``unreadable`` under a run folder.
-    The expansion is persisted (memory, then disk), so writing the report and
-    consuming the returned lines open each archive once.
+    One expansion pass is stored under a run folder, partitioned by outcome:
+    ``outcome=line`` holds the lines and ``outcome=unreadable`` reports the
+    archives that could not be read (with the reason). The lines are
+    returned read back from storage, so the archives are opened once.
     """
-    run = work_dir(spark, "zip_lines")
-    expanded = feeds.expand_archives(_files(spark, tables_dir)).persist(StorageLevel.MEMORY_AND_DISK)
-    feeds.unreadable_files(expanded).write.parquet(f"{run}/unreadable")
-    return expanded.filter(F.col("error").isNull()).drop("error")
+    path = f"{work_dir(spark, 'zip_lines')}/expanded"
+    expanded = feeds.expand_archives(_files(spark, tables_dir))
+    outcome = F.when(F.col("error").isNull(), F.lit("line")).otherwise(F.lit("unreadable"))
+    expanded.withColumn("outcome", outcome).write.partitionBy("outcome").parquet(path)
+    stored = spark.read.schema(f"{feeds.EXPANDED_SCHEMA}, outcome string").parquet(path)
+    return (stored.filter(F.col("outcome") == "line")
+            .select("path", "member", "line_no", "line"))
 
 
 def ingest_mention_files(spark: SparkSession, tables_dir: str) -> DataFrame:
