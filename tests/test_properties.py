@@ -96,3 +96,35 @@ def test_only_archive_expansion_runs_python(spark, sf001):
         assert not any(node in plan for node in PYTHON_NODES), job.__name__
     expansion = feeds.feed_file_line_counts(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "MapInPandas" in expansion
+
+
+@SETTINGS
+@given(st.dates(min_value=dt.date(1999, 1, 1), max_value=dt.date(2030, 12, 31)),
+       st.integers(min_value=0, max_value=3))
+def test_manifest_matches_python_calendar(spark, start, days):
+    from tidings.sources.manifest import feed_manifest
+    got = [(r[0], r[1]) for r in rows_of(feed_manifest(spark, start, days, "b/", ".s").orderBy("slot"))]
+    origin = dt.datetime(start.year, start.month, start.day)
+    want = [(origin + dt.timedelta(minutes=15 * i),
+             "b/" + (origin + dt.timedelta(minutes=15 * i)).strftime("%Y%m%d%H%M%S") + ".s")
+            for i in range(96 * days)]
+    assert got == want
+
+
+@SETTINGS
+@given(st.lists(st.integers(1999, 2001), min_size=1, max_size=2),
+       st.lists(st.integers(0, 13), min_size=1, max_size=3),
+       st.lists(st.integers(0, 32), min_size=1, max_size=4),
+       st.lists(st.integers(0, 25), min_size=1, max_size=2),
+       st.lists(st.sampled_from([0, 15, 30, 45, 60]), min_size=1, max_size=2))
+def test_manifest_grid_matches_python_calendar(spark, years, months, days, hours, minutes):
+    import itertools
+    from tidings.sources.manifest import feed_manifest_grid
+    got = sorted(r[0] for r in rows_of(feed_manifest_grid(spark, years, months, days, hours, minutes)))
+    want = set()
+    for y, mo, d, h, mi in itertools.product(years, months, days, hours, minutes):
+        try:
+            want.add(dt.datetime(y, mo, d, h, mi))
+        except ValueError:
+            pass
+    assert got == sorted(want)
