@@ -8,6 +8,8 @@ from hypothesis import strategies as st
 
 from tidings.operators import alerts as ops
 from tidings.operators import countries, posts, subscribers
+from pyspark.sql import functions as F
+
 from tests.oracle import rows_of
 
 SETTINGS = settings(max_examples=4, deadline=None,
@@ -128,3 +130,50 @@ def test_manifest_grid_matches_python_calendar(spark, years, months, days, hours
         except ValueError:
             pass
     assert got == sorted(want)
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.sampled_from(["a.export.CSV.zip", "b.mentions.CSV.zip", "c.gkg.csv.zip"]),
+                          st.integers(0, 5 * 1048576)), min_size=1, max_size=30))
+def test_storage_rounding_matches_python(spark, files):
+    from decimal import ROUND_HALF_UP, Decimal
+    from tidings.operators.storage import storage_by_schema
+    rows = [(f"file:/land/{i}/{name}", dt.datetime(2019, 3, 1), size, b"")
+            for i, (name, size) in enumerate(files)]
+    df = spark.createDataFrame(rows, "path string, modification_time timestamp, length bigint, content binary")
+    totals = {}
+    for _, name, size in [(r[0], r[0].rsplit("/", 1)[1].split(".")[1], r[2]) for r in rows]:
+        totals[name] = totals.get(name, 0) + size
+    want = {k: float((Decimal(v) / Decimal(1048576)).quantize(Decimal("0.1"), ROUND_HALF_UP))
+            for k, v in totals.items()}
+    assert dict(rows_of(storage_by_schema(df))) == want
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.sampled_from(["t1", "t2"]), st.integers(0, 3), st.integers(0, 500)),
+                min_size=1, max_size=40))
+def test_message_counts_match_python(spark, messages):
+    from tidings.operators.storage import topic_message_count
+    df = spark.createDataFrame(messages, "topic string, partition int, offset bigint")
+    ends = {}
+    for t, p, o in messages:
+        ends[(t, p)] = max(ends.get((t, p), -1), o + 1)
+    want = {}
+    for (t, _), e in ends.items():
+        want[t] = want.get(t, 0) + e
+    assert dict(rows_of(topic_message_count(df))) == want
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.sampled_from(["MX", "US", None, ""]),
+                          st.one_of(st.none(), st.floats(-25, 15, allow_nan=False))),
+                min_size=1, max_size=40))
+def test_tone_watch_matches_python(spark, rows):
+    import math
+    df = spark.createDataFrame([(c, t, f"u{i}") for i, (c, t) in enumerate(rows)],
+                               "actor1geo_countrycode string, avgtone double, sourceurl string")
+    df = df.withColumn("dateadded", F.lit(None).cast("timestamp"))
+    got = sorted((r[2], r[3]) for r in rows_of(countries.country_tone_watch(df)))
+    want = sorted((int(math.trunc(t)), f"u{i}") for i, (c, t) in enumerate(rows)
+                  if c == "MX" and t is not None and abs(math.trunc(t)) >= 10)
+    assert got == want
