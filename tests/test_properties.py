@@ -82,7 +82,8 @@ def test_repeated_mentions_change_nothing_and_routing_keeps_rows(spark, sf001):
     assert countries.route_by_country(events).count() == events.count()
 
 
-PYTHON_NODES = ("PythonUDF", "BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas")
+PYTHON_NODES = ("PythonUDF", "BatchEvalPython", "ArrowEvalPython", "MapInPandas", "MapInArrow",
+                "FlatMapGroupsInPandas")
 
 
 def test_only_archive_expansion_runs_python(spark, sf001):
@@ -96,7 +97,7 @@ def test_only_archive_expansion_runs_python(spark, sf001):
         plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
         assert not any(node in plan for node in PYTHON_NODES), job.__name__
     expansion = feeds.feed_file_line_counts(spark, sf001)._jdf.queryExecution().executedPlan().toString()
-    assert "MapInPandas" in expansion
+    assert "MapInArrow" in expansion
 
 
 @SETTINGS

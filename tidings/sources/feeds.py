@@ -3,7 +3,7 @@
 A feed file holds one member named by its 15-minute slot and kind
 (``.export.CSV`` events, ``.mentions.CSV`` mentions, ``.gkg.csv``
 knowledge-graph lines). The only Python step is opening the archives
-(``mapInPandas`` with ``zipfile``); splitting, validation and typing of the
+(``mapInArrow`` with ``zipfile``); splitting, validation and typing of the
 lines are built-in Spark expressions.
 
 A ZIP cannot be split, so parallelism comes from the number of files: the
@@ -19,7 +19,7 @@ import io
 import zipfile
 import zlib
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,38 +61,40 @@ def _read_members(content: bytes) -> list[tuple[str, bytes]]:
         return [(m.filename, archive.read(m)) for m in archive.infolist() if not m.is_dir()]
 
 
+_EXPANDED_ARROW = pa.schema([("path", pa.string()), ("member", pa.string()),
+                             ("line_no", pa.int32()), ("line", pa.binary()),
+                             ("error", pa.string())])
+
+
+def _lines_batch(path: str, member: str, lines: list[bytes], first: int) -> pa.RecordBatch:
+    n = len(lines)
+    return pa.RecordBatch.from_arrays([
+        pa.array([path] * n, pa.string()), pa.array([member] * n, pa.string()),
+        pa.array(range(first, first + n), pa.int32()), pa.array(lines, pa.binary()),
+        pa.nulls(n, pa.string())], schema=_EXPANDED_ARROW)
+
+
 def _expand(batches):
-    """mapInPandas body: archives in, lines out (or one error row per
-    unreadable archive). A file yields lines only if every member reads."""
-    columns = ["path", "member", "line_no", "line", "error"]
-    for pdf in batches:
-        out = {c: [] for c in columns}
-
-        def flush():
-            frame = pd.DataFrame(out, columns=columns)
-            for c in columns:
-                out[c] = []
-            return frame
-
-        for path, content in zip(pdf["path"], pdf["content"]):
+    """mapInArrow body: archives in, lines out (or one error row per
+    unreadable archive), in Arrow batches of at most ``CHUNK_LINES`` lines.
+    A file yields lines only if every member reads."""
+    for batch in batches:
+        paths = batch.column("path").to_pylist()
+        contents = batch.column("content")
+        for i, path in enumerate(paths):
             try:
-                members = _read_members(bytes(content))
+                members = _read_members(contents[i].as_py())
             except (zipfile.BadZipFile, zlib.error, EOFError, ValueError, OSError,
                     NotImplementedError, RuntimeError) as exc:
-                for c, v in zip(columns, (path, None, None, None, f"unreadable: {exc}")):
-                    out[c].append(v)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([path]), pa.nulls(1, pa.string()), pa.nulls(1, pa.int32()),
+                     pa.nulls(1, pa.binary()), pa.array([f"unreadable: {exc}"])],
+                    schema=_EXPANDED_ARROW)
                 continue
             for member, data in members:
-                for i, line in enumerate(split_lines(data), start=1):
-                    out["path"].append(path)
-                    out["member"].append(member)
-                    out["line_no"].append(i)
-                    out["line"].append(line)
-                    out["error"].append(None)
-                    if len(out["path"]) >= CHUNK_LINES:
-                        yield flush()
-        if out["path"]:
-            yield flush()
+                lines = split_lines(data)
+                for start in range(0, len(lines), CHUNK_LINES):
+                    yield _lines_batch(path, member, lines[start:start + CHUNK_LINES], start + 1)
 
 
 def spread_files(files: DataFrame, partitions: int | None = None) -> DataFrame:
@@ -115,7 +117,7 @@ def expand_archives(files: DataFrame, partitions: int | None = None) -> DataFram
     src = files.select("path", "content")
     if not files.isStreaming:
         src = spread_files(src, partitions)
-    return src.mapInPandas(_expand, EXPANDED_SCHEMA)
+    return src.mapInArrow(_expand, EXPANDED_SCHEMA)
 
 
 def zip_lines(files: DataFrame) -> DataFrame:
