@@ -122,3 +122,15 @@ def test_year_partitioned_archive_prunes_and_keeps_results(spark, sf001, scratch
         sorted(rows_of(reports.events_per_year(events)), key=str)
     plan = stored.filter(F.col("year") == 2019)._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(year" in plan
+
+
+def test_keywords_that_occur_match_sql(spark, sf001):
+    from tidings.sources.tables import read_table
+    docs = read_table(spark, sf001, "documents").select(F.col("doc_id").alias("post_id"), "text")
+    got = posts.track_keywords(docs, ["thing", "ering", "and"])
+    sql = r"""
+    SELECT doc_id AS post_id, text FROM documents
+    WHERE regexp_matches(text, '(?i)(^|[^\p{L}\p{N}])(thing|ering|and)([^\p{L}\p{N}]|$)')
+    """
+    rows = assert_same(got, duck(sf001), sql)
+    assert len(rows) > 0
