@@ -177,3 +177,43 @@ def test_tone_watch_matches_python(spark, rows):
     want = sorted((int(math.trunc(t)), f"u{i}") for i, (c, t) in enumerate(rows)
                   if c == "MX" and t is not None and abs(math.trunc(t)) >= 10)
     assert got == want
+
+
+_codes = st.sampled_from(["US", "FR", "MX", "QQ"])
+
+
+@SETTINGS
+@given(st.lists(st.tuples(_codes, st.one_of(st.none(), st.integers(0, 10**9)),
+                          st.one_of(st.none(), st.integers(1, 200))), max_size=12))
+def test_stats_merge_matches_python(spark, stats):
+    from tidings.operators.dimensions import update_country_stats
+    # Made-up country figures for the test.
+    countries = [(1, "US", "a", 5, 1, None, None), (2, "FR", "b", None, 2, None, None),
+                 (3, "MX", "c", 7, None, None, None), (4, "ZZ", "d", 9, 9, None, None)]
+    cdf = spark.createDataFrame(countries, "id int, country_code string, country_name string, "
+                                           "inet_users bigint, inet_rank int, population bigint, "
+                                           "alpha3code string")
+    rows = [(i, code, "x", rank, users) for i, (code, users, rank) in enumerate(stats)]
+    sdf = spark.createDataFrame(rows, "row_no int, country_code string, country_name string, "
+                                      "rank int, users bigint")
+    last = {}
+    for row_no, code, _, rank, users in rows:
+        last[code] = (users, rank)
+    want = sorted((i, code, name) + (last[code] if code in last else (u, r)) + (p, a)
+                  for i, code, name, u, r, p, a in countries)
+    assert sorted(rows_of(update_country_stats(cdf, sdf))) == want
+
+
+@SETTINGS
+@given(st.sets(st.integers(1, 500), max_size=30), st.sets(st.integers(1, 500), max_size=30))
+def test_default_prefs_get_fresh_unique_ids(spark, user_ids, have):
+    users = spark.createDataFrame([(u, "US") for u in sorted(user_ids)] or [(0, None)],
+                                  "id bigint, countrycode string").filter("id > 0")
+    prefs = spark.createDataFrame([(1000 + h, h) for h in sorted(have)] or [(0, 0)],
+                                  "id bigint, usersid bigint").filter("id > 0")
+    new = subscribers.with_fresh_ids(subscribers.default_prefs(users, prefs, 1, 500), prefs)
+    got = rows_of(new.select("id", "usersid"))
+    assert sorted(r[1] for r in got) == sorted(user_ids - have)
+    ids = [r[0] for r in got]
+    top = max([1000 + h for h in have], default=0)
+    assert len(set(ids)) == len(ids) and all(i > top for i in ids)
