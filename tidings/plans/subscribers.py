@@ -19,7 +19,7 @@ from tidings.session import work_dir
 from tidings.sinks.messages import blocks_of, event_block
 from tidings.sinks.tables import append_new
 from tidings.sinks.tables import append_rows as append_stored
-from tidings.sinks.tables import write_snapshot
+from tidings.sinks.tables import stored_or_none, write_snapshot
 from tidings.sources.lookups import scan_postal_codes as read_postal
 from tidings.sources.lookups import scan_stored
 from tidings.sources.tables import read_table, table_path
@@ -262,10 +262,7 @@ def create_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     for qualified in names:
         name = qualified.split(".", 1)[1]
         target = spark.table(qualified)
-        try:
-            source = _t(spark, tables_dir, name)
-        except Exception:
-            source = None
+        source = stored_or_none(spark, table_path(tables_dir, name))
         if source is not None:
             source.select(*[F.col(f.name).cast(f.dataType) if f.name in source.columns
                             else F.lit(None).cast(f.dataType).alias(f.name)
