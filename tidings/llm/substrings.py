@@ -41,7 +41,7 @@ SPREAD = 64
 #: Texts that are searched for frequent anchors, and how many of them have to share one.
 SAMPLE, FREQUENT = 2_000, 20
 #: Bytes of pieces that a task holds to drop equal ones before it passes them on.
-HELD_BYTES = 48 << 20
+HELD_BYTES = 12 << 20
 
 
 def pieces(raw: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -96,7 +96,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     earlier = min(first, place, key=_order)
                     repeats.append(place if earlier is first else first)
                     held[key] = earlier
-            if size > HELD_BYTES or len(repeats) > 500_000:
+            if size > HELD_BYTES or len(repeats) > 100_000:
                 yield flush()
                 size = 0
     yield flush()
@@ -109,6 +109,15 @@ def _order(place: tuple) -> tuple:
 _SPAN = "doc long, same long, start long, end long, string binary"
 
 
+def _sharing(rows: pa.Table) -> pa.Table:
+    """Without pieces that are alone under their anchor, which share no string with any other.
+
+    Those under an anchor that other shards have too always stay.
+    """
+    _, where, counts = np.unique(rows["anchor"].to_numpy(), return_inverse=True, return_counts=True)
+    return rows.filter(pa.array((counts[where] > 1) | rows["spread"].to_numpy(zero_copy_only=False)))
+
+
 def _repeats(shard: pa.Table) -> pa.Table:
     """Spans of one shard that are covered by repeated strings, and the strings to compare with other shards."""
     known = shard.filter(pc.is_null(shard["piece"])).select(["doc", "same", "start", "end"])
@@ -119,11 +128,14 @@ def _repeats(shard: pa.Table) -> pa.Table:
     # Rows equal in key and text give the same places, each of which counts once.
     places = np.stack([fresh[name].fill_null(0).to_numpy() for name in ("last", "doc", "same", "start")])
     fresh = fresh.filter(pa.array(np.append(True, (places[:, 1:] != places[:, :-1]).any(0))[: len(fresh)]))
-    # Pieces alone under their anchor share no string with any other.
-    anchors = fresh["anchor"].to_numpy()
-    _, where, counts = np.unique(anchors, return_inverse=True, return_counts=True)
-    spread = fresh["spread"].to_numpy(zero_copy_only=False)
-    fresh = fresh.filter(pa.array((counts[where] > 1) | spread))
+    fresh = _sharing(fresh)
+    # Equal pieces are repeats but for the first.
+    seen: set[tuple[int, bytes]] = set()
+    first = np.array([len(seen) < (seen.add(piece) or len(seen))
+                      for piece in zip(fresh["anchor"].to_pylist(), fresh["piece"].to_pylist())], bool)
+    again = fresh.filter(pa.array(~first)).select(["doc", "same", "start", "end"])
+    known = pa.concat_tables([known, again.append_column("string", pa.nulls(len(again), pa.binary()))])
+    fresh = _sharing(fresh.filter(pa.array(first)))
     if not len(fresh):
         return known
     spread = fresh["spread"].to_numpy(zero_copy_only=False)

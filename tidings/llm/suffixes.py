@@ -55,7 +55,7 @@ def common_prefixes(text: np.ndarray, order: np.ndarray, starts: np.ndarray, mos
     n = len(text)
     before = np.full(n, n)
     before[order[1:]] = order[:-1]
-    padded = np.concatenate([text.astype(np.int16), np.full(most + 1, -1, np.int16)])
+    eight = np.ndarray((n + 1,), "<u8", text.tobytes() + bytes(8), strides=(1,))
     shared = np.zeros(n, np.int64)
     ends = np.append(starts[1:], n)
     by_length = np.argsort(starts - ends, kind="stable")
@@ -67,11 +67,13 @@ def common_prefixes(text: np.ndarray, order: np.ndarray, starts: np.ndarray, mos
         other = before[at]
         length = np.maximum(carried[:alive] - 1, 0)
         growing = np.flatnonzero((other < n) & (length < most))
-        while len(growing):
+        while len(growing):  # eight bytes at a time; the lowest bit that differs tells how many are equal
             a, b = at[growing] + length[growing], other[growing] + length[growing]
-            growing = growing[(a < n) & (b < n) & (padded[np.minimum(a, n)] == padded[np.minimum(b, n)])]
-            length[growing] += 1
-            growing = growing[length[growing] < most]
+            differing = eight[np.minimum(a, n)] ^ eight[np.minimum(b, n)]
+            equal = np.where(differing, np.bitwise_count(differing ^ (differing - np.uint64(1))) - 1, 64) // 8
+            equal = np.minimum(equal, n - np.maximum(a, b))
+            length[growing] = np.minimum(length[growing] + equal, most)
+            growing = growing[(equal == 8) & (length[growing] < most)]
         length[other == n] = 0
         shared[at] = carried[:alive] = length
     return shared[order]
