@@ -104,11 +104,11 @@ class States:
         return cls(start / start.sum(), move / move.sum(1, keepdims=True), emit / emit.sum(0))
 
 
-def _abreast(sequences: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+def _abreast(sequences: list[np.ndarray], many: int = ABREAST) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Sequences of similar length side by side: their positions, a padded table and the lengths."""
     order = np.argsort([-len(s) for s in sequences], kind="stable")
-    for k in range(0, len(order), ABREAST):
-        chosen = order[k : k + ABREAST]
+    for k in range(0, len(order), many):
+        chosen = order[k : k + many]
         lengths = np.array([len(sequences[j]) for j in chosen])
         table = np.zeros((lengths[0], len(chosen)), np.int32)
         for column, j in enumerate(chosen):
@@ -119,7 +119,7 @@ def _abreast(sequences: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarr
 def likelihoods(states: States, sequences: list[np.ndarray]) -> np.ndarray:
     """Log10 probability of each sequence by the scaled forward recursion."""
     result = np.zeros(len(sequences))
-    for chosen, table, lengths in _abreast(sequences):
+    for chosen, table, lengths in _abreast(sequences, 4 * ABREAST):  # nothing is kept from step to step
         total = np.zeros(len(chosen))
         forward = np.repeat(states.start[None], len(chosen), 0)
         alive = np.searchsorted(-lengths, -np.arange(len(table)), "left")  # longer than t
@@ -136,29 +136,31 @@ def expected_counts(states: States, sequences: list[np.ndarray]) -> np.ndarray:
     """Expected counts of starts, moves and emissions, laid out as ``States.estimate`` takes them."""
     k, size = len(states.start), len(states.emit)
     counts = np.zeros((1 + k + size, k))
+    # Every step is scaled, so single precision is enough for counts.
+    start, move, emit = (part.astype(np.float32) for part in (states.start, states.move, states.emit))
     parts = [s[at : at + SEGMENT] for s in sequences for at in range(0, len(s), SEGMENT)]
     for _, table, lengths in _abreast(parts):
         alive = np.searchsorted(-lengths, -np.arange(len(table)), "left")
         seen, forward, scales = [], [], []
-        ahead = np.repeat(states.start[None], len(lengths), 0)
+        ahead = np.repeat(start[None], len(lengths), 0)
         for t, n in enumerate(alive):
-            emitted = states.emit[table[t, :n]]
+            emitted = emit[table[t, :n]]
             here = ahead[:n] * emitted
             scale = here.sum(1, keepdims=True)
             here /= scale
-            ahead = here @ states.move
+            ahead = here @ move
             seen.append(emitted)
             forward.append(here)
             scales.append(scale)
-        back = np.ones((0, k))
+        back = np.ones((0, k), np.float32)
         for t in range(len(table) - 1, -1, -1):
             n = alive[t]
             if t + 1 < len(table):
                 later = alive[t + 1]
                 step = seen[t + 1] * back / scales[t + 1]
-                counts[1 : k + 1] += states.move * (forward[t][:later].T @ step)
-                back = step @ states.move.T
-            back = np.concatenate([back, np.ones((n - len(back), k))])
+                counts[1 : k + 1] += move * (forward[t][:later].T @ step)
+                back = step @ move.T
+            back = np.concatenate([back, np.ones((n - len(back), k), np.float32)])
             forward[t] = forward[t] * back
         counts[0] += forward[0].sum(0)
         numbers = np.concatenate([table[t, :n] for t, n in enumerate(alive)])
@@ -246,9 +248,7 @@ def train(texts: DataFrame, n_states: int = 8, frequent: int = 30_000, rounds: i
 
 _SCORED = ("n_tokens long, n_known long, log_counts double, score double, "
            "others array<struct<word: binary, n: long>>")
-_SCORED_KIND = pa.struct([
-    ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("log_counts", pa.float64()), ("score", pa.float64()),
-    ("others", pa.list_(pa.struct([("word", pa.binary()), ("n", pa.int64())])))])
+_OTHER = pa.struct([("word", pa.binary()), ("n", pa.int64())])
 
 
 def _scored(model: LanguageModel) -> Callable[[Column], Column]:
@@ -259,19 +259,25 @@ def _scored(model: LanguageModel) -> Callable[[Column], Column]:
     log_groups = np.concatenate([np.zeros(len(vocabulary.counts)), np.log10(vocabulary.ending_sizes.sum(1) + 1)])
 
     def score(texts: pa.Array) -> pa.Array:
-        rows, sequences = [], []
+        sequences, words_left, times, offsets, known = [], [], [], [0], []
         for text in texts:
             tokens = [*words(lowered(text.as_py())), END]
             ids = vocabulary.encode(tokens)
-            rare = np.flatnonzero(ids >= len(vocabulary.counts))
+            rare = np.flatnonzero(ids >= len(vocabulary.counts)).tolist()
             others = Counter([tokens[k] for k in rare])
-            rows.append({"n_tokens": len(ids), "n_known": len(ids) - len(rare),
-                         "log_counts": float(log_counts[ids].sum()), "score": -float(log_groups[ids].sum()),
-                         "others": [{"word": word, "n": n} for word, n in others.items()]})
+            words_left.extend(others.keys())
+            times.extend(others.values())
+            offsets.append(len(times))
+            known.append(len(ids) - len(rare))
             sequences.append(ids)
-        for row, value in zip(rows, likelihoods(states, sequences)):
-            row["score"] += float(value)
-        return pa.array(rows, type=_SCORED_KIND)
+        values = likelihoods(states, sequences) - [log_groups[ids].sum() for ids in sequences]
+        others = pa.StructArray.from_arrays([pa.array(words_left, pa.binary()), pa.array(times, pa.int64())],
+                                            fields=list(_OTHER))
+        return pa.StructArray.from_arrays(
+            [pa.array([len(ids) for ids in sequences], pa.int64()), pa.array(known, pa.int64()),
+             pa.array([log_counts[ids].sum() for ids in sequences], pa.float64()), pa.array(values, pa.float64()),
+             pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), others)],
+            names=["n_tokens", "n_known", "log_counts", "score", "others"])
 
     return F.arrow_udf(score, _SCORED)
 
