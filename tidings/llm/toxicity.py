@@ -114,20 +114,14 @@ def fit(labelled: DataFrame, max_rows: int = 20_000, max_features: int = 3_000,
     telling = (every.groupBy("feature").agg((high + low).alias("texts"),
                                             (F.abs(high / marked - low / clean) / error).alias("z"))
                .where("texts >= 3").orderBy(F.desc("z"), "feature").limit(max_features))
-    telling = stored(telling.select("feature"), "telling")
     names = [row["feature"] for row in telling.collect()]
-    place = {name: k for k, name in enumerate(names)}
-    chosen = F.broadcast(telling)  # at most ``max_features`` rows
-    per_text = (every.join(chosen, "feature").groupBy("id", "grade")
-                .agg(F.collect_list(F.struct("feature", "n")).alias("features")))
-    rows, columns, values, grades = [], [], [], []
-    for k, row in enumerate(sample.select("id", "grade").join(per_text, ["id", "grade"], "left").collect()):
-        grades.append(row["grade"])
-        for name, n in row["features"] or ():
-            rows.append(k)
-            columns.append(place[name])
-            values.append(np.log1p(n))
-    w, thresholds = fit_ordinal(np.array(rows), np.array(columns), np.array(values), np.array(grades), len(names))
+    numbers = labelled.sparkSession.createDataFrame(list(enumerate(names)), "place int, feature string")
+    texts = sample.select("id", "grade").toArrow()  # about ``max_rows`` rows
+    used = every.join(F.broadcast(numbers), "feature").select("id", "grade", "place", "n").toArrow()
+    key = [np.rec.fromarrays([table["id"].to_numpy(), table["grade"].to_numpy()]) for table in (texts, used)]
+    known = np.unique(key[0])
+    w, thresholds = fit_ordinal(np.searchsorted(known, key[1]), used["place"].to_numpy(),
+                                np.log1p(used["n"].to_numpy()), known["f1"], len(names))
     return SeverityModel(dict(zip(names, w.tolist())), thresholds)
 
 
