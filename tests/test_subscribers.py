@@ -126,7 +126,7 @@ def test_create_tables_and_build_base(spark, sf0001):
     base = plans.build_subscriber_base(spark, sf0001)
     n = spark.read.parquet(f"{sf0001}/users.parquet").count()
     assert base.count() == n
-    gen = plans.generate_users(spark, sf0001)
+    gen = plans.generate_users(spark, sf0001, n=spark.read.parquet(f"{sf0001}/users.parquet").count())
     assert gen.count() == n and "pass" not in gen.columns
 
 

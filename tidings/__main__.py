@@ -1,9 +1,10 @@
 """Run one job over a folder of tables.
 
-    python -m tidings <job> <tables_dir> [--out PATH] [--show N] [--master URL]
+    python -m tidings <job> <tables_dir> [--out PATH] [--work PATH] [--show N] [--master URL]
 
 With ``--out`` the result is written as Parquet to the new folder ``PATH``;
-otherwise the first ``--show`` rows are printed. ``python -m tidings --list``
+otherwise the first ``--show`` rows are printed. Jobs that append, send or
+stream continue in the folder given by ``--work``, so a rerun adds nothing twice. ``python -m tidings --list``
 lists the jobs. Under ``spark-submit``, pass this file as the application.
 """
 
@@ -37,6 +38,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("job", nargs="?")
     parser.add_argument("tables_dir", nargs="?")
     parser.add_argument("--out")
+    parser.add_argument("--work", help="folder that a rerun of the job continues in")
     parser.add_argument("--show", type=int, default=20)
     parser.add_argument("--master")
     parser.add_argument("--list", action="store_true")
@@ -52,7 +54,10 @@ def main(argv: list[str] | None = None) -> int:
     from tidings.session import build_session
 
     spark = build_session(f"tidings-{args.job}", master=args.master)
-    result = registry[args.job](spark, args.tables_dir)
+    job = registry[args.job]
+    if args.work and "work" not in inspect.signature(job).parameters:
+        parser.error(f"{args.job} keeps nothing between runs")
+    result = job(spark, args.tables_dir, **({"work": args.work} if args.work else {}))
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
     else:

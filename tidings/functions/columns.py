@@ -53,8 +53,22 @@ def feed_kind(path: str | Column) -> Column:
 
 
 def slot_text(ts: str | Column) -> Column:
-    """A timestamp as the 14-digit slot text ``yyyyMMddHHmmss``."""
-    return F.date_format(col(ts), "yyyyMMddHHmmss")
+    """A timestamp as the 14-digit slot text ``yyyyMMddHHmmss`` in UTC,
+    whatever the session's time zone."""
+    seconds = F.unix_seconds(col(ts))
+    day = F.date_format(F.date_from_unix_date(F.floor(seconds / 86400).cast("int")), "yyyyMMdd")
+    of_day = F.pmod(seconds, F.lit(86400))
+    clock = (F.floor(of_day / 3600) * 10000 + F.floor(of_day / 60) % 60 * 100 + of_day % 60)
+    return F.concat(day, F.lpad(clock.cast("string"), 6, "0"))
+
+
+def slot_time(text: str | Column) -> Column:
+    """The UTC time of a slot text; NULL if it isn't one."""
+    return F.try_to_timestamp(F.concat(col(text), F.lit("Z")), F.lit("yyyyMMddHHmmssX"))
+
+
+#: Decimal text of a number: no type suffixes, no names such as NaN.
+DECIMAL = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
 
 def with_column_once(df, name: str, expr: Column):
@@ -73,8 +87,8 @@ def typed_field(text: Column, dtype: str) -> Column:
     """Convert one wire field to its typed value.
 
     Empty text is NULL; text that does not convert is NULL (the record is
-    kept). Dates are ``yyyyMMdd``, times ``yyyyMMddHHmmss`` in the session
-    time zone (UTC), flags ``1``/``0``.
+    kept). Dates are ``yyyyMMdd``, times ``yyyyMMddHHmmss`` in UTC, flags
+    ``1``/``0``, numbers decimal text.
     """
     value = blank_to_null(text)
     if dtype == "string":
@@ -82,10 +96,10 @@ def typed_field(text: Column, dtype: str) -> Column:
     if dtype == "date":
         return F.try_to_date(value, "yyyyMMdd")
     if dtype == "timestamp":
-        return F.try_to_timestamp(value, F.lit("yyyyMMddHHmmss"))
+        return slot_time(value)
     if dtype == "boolean":
         return F.when(value == "1", F.lit(True)).when(value == "0", F.lit(False))
-    return value.try_cast(dtype)
+    return F.when(value.rlike(DECIMAL), value.try_cast(dtype))
 
 
 def typed_record(field_at, layout) -> list[Column]:

@@ -9,8 +9,14 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 200_000
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only if it has at most ``max_rows`` rows.
+#: Default bound on the bytes of its text and binary values.
+BROADCAST_BYTE_LIMIT = 64 * 1024**2
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT,
+                      max_bytes: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
+    """Mark ``df`` for broadcast only if it has at most ``max_rows`` rows and
+    ``max_bytes`` bytes of text.
 
     The check reads at most ``max_rows + 1`` rows, so it costs little even on
     a large input. Past the bound the frame is returned unmarked and Spark
@@ -18,6 +24,9 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
     """
     if df.isStreaming:
         return df
-    if df.limit(max_rows + 1).count() <= max_rows:
+    texts = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in df.dtypes if kind in ("string", "binary")]
+    size = F.sum(sum(texts, F.lit(0))) if texts else F.lit(0)
+    rows, size = df.limit(max_rows + 1).agg(F.count(F.lit(1)), size).first()
+    if rows <= max_rows and (size or 0) <= max_bytes:
         return F.broadcast(df)
     return df

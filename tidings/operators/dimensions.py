@@ -138,8 +138,14 @@ def cache_lookup(df: DataFrame, name: str) -> DataFrame:
     """Name a lookup for SQL and keep it in executor memory.
 
     Streams that join against it read it once at start; it is not refreshed
-    while the session lives.
+    until ``release_lookup`` lets go of it.
     """
     df = df.cache()
     df.createOrReplaceTempView(name)
     return df.sparkSession.table(name)
+
+
+def release_lookup(spark: SparkSession, name: str) -> None:
+    """Free the memory of a cached lookup and drop its name."""
+    spark.catalog.uncacheTable(name)
+    spark.catalog.dropTempView(name)

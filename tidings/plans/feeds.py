@@ -9,24 +9,24 @@ rerun over the same files adds no rows.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tidings.operators import alerts as alert_ops
 from tidings.schemas import EVENT_LAYOUT, EVENT_WIRE_NAMES, MENTION_LAYOUT
 from tidings.session import work_dir
 from tidings.sinks.messages import publish, read_messages
-from tidings.sinks.tables import append_new
+from tidings.sinks.tables import append_new, stored_or_none
 from tidings.functions.columns import file_name
 from tidings.sources import feeds, manifest
 from tidings.sources.tables import read_table
 
 #: Download address prefix used in manifests.
 FEED_BASE = "https://feeds.example/v2/"
-#: The period the stored feed covers, for the manifest job.
+#: The first day that the stored feed covers, and the days the manifest job lists.
 MANIFEST_START = "2019-03-01"
-MANIFEST_DAYS = 30
+MANIFEST_DAYS = 1
 
 # Quarter-hour export files of the covered period, and whether each landed.
 FEED_MANIFEST_SQL = f"""
@@ -72,31 +72,33 @@ def land_feed(files: DataFrame, ending: str, layout, out: str, table: str) -> Da
 
     The typed and rejected tables are partitioned by the slot day of the file
     name, and a rerun's key check reads only the days being landed. The
-    expanded lines are persisted once and feed all three writes.
+    archives are expanded once into shared storage, which feeds all three
+    writes.
     """
     spark = files.sparkSession
     chosen = feeds.files_of_kind(files, ending)
     days = [r[0] for r in chosen.select(slot_day(F.col("path"))).distinct().collect()]
-    expanded = feeds.expand_archives(chosen).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        records, rejects = feeds.ingest_lines(expanded, layout)
-        for df, name in ((records, table), (rejects, f"{table}_rejects")):
-            append_new(df.withColumn("slot_day", slot_day(F.col("path"))), f"{out}/{name}",
-                       ["path", "line_no"], partition_by="slot_day", partition_values=days)
-        # Quarantine records which files are unreadable and why; the files
-        # stay where they landed. Only file metadata is joined, so the scan
-        # skips the file contents.
-        bad = feeds.unreadable_files(expanded)
-        listed = chosen.select("path", "modification_time", "length")
-        append_new(listed.join(bad, "path"), f"{out}/quarantine", ["path"])
-    finally:
-        expanded.unpersist()
-    return stored_table(spark, f"{out}/{table}")
-
-
-def stored_table(spark: SparkSession, path: str) -> DataFrame:
-    """A landed table read back without its partition column."""
-    return spark.read.parquet(path).drop("slot_day")
+    lines = f"{work_dir(spark, 'expanded')}/lines"
+    feeds.expand_archives(chosen).write.parquet(lines)
+    expanded = spark.read.schema(feeds.EXPANDED_SCHEMA).parquet(lines)
+    records, rejects = feeds.ingest_lines(expanded, layout)
+    for df, name in ((records, table), (rejects, f"{table}_rejects")):
+        append_new(df.withColumn("slot_day", slot_day(F.col("path"))), f"{out}/{name}",
+                   ["path", "line_no"], partition_by="slot_day", partition_values=days)
+    # Quarantine records which files are unreadable and why; the files
+    # stay where they landed. Only file metadata is joined, so the scan
+    # skips the file contents.
+    bad = feeds.unreadable_files(expanded)
+    listed = chosen.select("path", "modification_time", "length")
+    append_new(listed.join(bad, "path"), f"{out}/quarantine", ["path"])
+    return stored_table(spark, f"{out}/{table}", records.schema)
+
+
+def stored_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A landed table read back without its partition column; empty if
+    nothing has landed yet."""
+    stored = stored_or_none(spark, path)
+    return spark.createDataFrame([], schema) if stored is None else stored.select(schema.names)
 
 
 def zip_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -116,16 +118,18 @@ def zip_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select("path", "member", "line_no", "line"))
 
 
-def ingest_mention_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed mention rows of the landed mention files."""
+def ingest_mention_files(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
+    """Typed mention rows of the landed mention files. A rerun with the same
+    ``work`` folder adds no rows."""
     return land_feed(_files(spark, tables_dir), feeds.MENTION_FILES, MENTION_LAYOUT,
-                     work_dir(spark, "feeds"), "mentions")
+                     work or work_dir(spark, "feeds"), "mentions")
 
 
-def ingest_event_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed event rows of the landed event files."""
+def ingest_event_files(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
+    """Typed event rows of the landed event files. A rerun with the same
+    ``work`` folder adds no rows."""
     return land_feed(_files(spark, tables_dir), feeds.EVENT_FILES, EVENT_LAYOUT,
-                     work_dir(spark, "feeds"), "events")
+                     work or work_dir(spark, "feeds"), "events")
 
 
 def ingest_raw_lines(spark: SparkSession, tables_dir: str, table: str = "gkg_lines") -> DataFrame:
@@ -183,4 +187,4 @@ def feed_to_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     alerts = alert_ops.alerts_from(events, mentions, read_table(spark, tables_dir, "event_scale"),
                                    read_table(spark, tables_dir, "event_codes"))
     alerts.write.parquet(f"{run}/alerts")
-    return spark.read.parquet(f"{run}/alerts")
+    return spark.read.schema(alerts.schema).parquet(f"{run}/alerts")

@@ -9,22 +9,29 @@ a live source.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidings.operators import alerts as alert_ops
-from tidings.operators.dimensions import cache_lookup
+from tidings.operators.dimensions import cache_lookup, release_lookup
 from tidings.plans.alerts import CONFIRMED_ALERTS_SQL, CRITICAL_EVENTS_SQL
 from tidings.plans.alerts import confirmed_alerts as confirmed_alerts_job
+from tidings.plans.feeds import stored_table
 from tidings.schemas import EVENT_LAYOUT, MENTION_LAYOUT
 from tidings.session import work_dir
 from tidings.sinks.messages import alert_message, blocks_of, decode_alert_messages, publish
 from tidings.sinks.tables import write_snapshot
+from tidings.sources import feeds
 from tidings.sources.tables import read_table, stream_table
 from tidings.streaming import alerts as alert_streams
 from tidings.streaming import counts as count_streams
 from tidings.streaming import log as log_streams
 from tidings.streaming.batches import read_batches
+from tidings.streaming.feeds import run_feed_ingest
 
 # Running counts per first-actor place country, blank and NULL as "".
 STREAM_COUNTRY_COUNTS_SQL = """
@@ -92,28 +99,37 @@ def _state_partitions(spark: SparkSession) -> int:
 
 
 def _streams(spark: SparkSession, tables_dir: str, *names: str) -> list[DataFrame]:
-    return [stream_table(spark, tables_dir, n, max_files_per_trigger=1) for n in names]
+    """The tables as streams. A batch takes all files that have landed: alerts
+    depend on which events and mentions share a batch, so a limit on files
+    would change them."""
+    return [stream_table(spark, tables_dir, n) for n in names]
 
 
-def _dim(spark: SparkSession, tables_dir: str) -> DataFrame:
+@contextmanager
+def _dim(spark: SparkSession, tables_dir: str) -> Iterator[DataFrame]:
+    """The scale-and-name lookup, kept in memory while a stream runs."""
     dim = alert_ops.event_scale_dim(read_table(spark, tables_dir, "event_scale"),
                                     read_table(spark, tables_dir, "event_codes"))
-    return cache_lookup(dim, "event_scale_dim")
+    name = f"event_scale_dim_{uuid4().hex[:12]}"
+    try:
+        yield cache_lookup(dim, name)
+    finally:
+        release_lookup(spark, name)
 
 
-def _run_alert_stream(spark: SparkSession, tables_dir: str) -> str:
-    run = work_dir(spark, "alert_stream")
+def _run_alert_stream(spark: SparkSession, tables_dir: str, work: str | None = None) -> str:
+    run = work or work_dir(spark, "alert_stream")
     events, mentions = _streams(spark, tables_dir, "news_events", "event_mentions")
-    alert_streams.run_alert_stream(events, mentions, _dim(spark, tables_dir), run,
-                                   f"{run}/_checkpoint",
-                                   state_partitions=_state_partitions(spark))
+    with _dim(spark, tables_dir) as dim:
+        alert_streams.run_alert_stream(events, mentions, dim, run, f"{run}/_checkpoint",
+                                       state_partitions=_state_partitions(spark))
     return run
 
 
-def stream_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_alerts(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
     """Per-batch alerts of the event and mention streams:
     ``(batch_id, eventid, country, url)``."""
-    run = _run_alert_stream(spark, tables_dir)
+    run = _run_alert_stream(spark, tables_dir, work)
     return read_batches(spark, f"{run}/alerts", alert_streams.ALERT_SCHEMA)
 
 
@@ -127,13 +143,34 @@ def batch_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select("kind", F.coalesce("n", F.lit(0)).cast("bigint").alias("n")))
 
 
-def event_time_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def log_alert_stream(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
+    """Alerts from one subscription to the message log, decided batch by batch
+    and sent to the notification topic: ``(eventid, country, url)``."""
+    run = work or work_dir(spark, "log_alert_stream")
+    (log,) = _streams(spark, tables_dir, "topic_log")
+    with _dim(spark, tables_dir) as dim:
+        alert_streams.run_log_alert_stream(log, dim, run, f"{run}/_checkpoint",
+                                           state_partitions=_state_partitions(spark))
+    return (read_batches(spark, f"{run}/alerts", alert_streams.ALERT_SCHEMA)
+            .select("eventid", "country", "url").distinct())
+
+
+def stream_feed_ingest(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
+    """Typed mention rows landed as the stored feed files arrive, each file once."""
+    run = work or work_dir(spark, "arrivals")
+    (files,) = _streams(spark, tables_dir, "feed_archives")
+    run_feed_ingest(files, "mentions", run, f"{run}/_checkpoint",
+                    state_partitions=_state_partitions(spark))
+    return stored_table(spark, f"{run}/mentions", feeds.ingested_schema(MENTION_LAYOUT))
+
+
+def event_time_alerts(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
     """Alerts matched by event time across batches, each event id once."""
-    run = work_dir(spark, "event_time_alerts")
+    run = work or work_dir(spark, "event_time_alerts")
     events, mentions = _streams(spark, tables_dir, "news_events", "event_mentions")
-    alert_streams.run_event_time_alerts(events, mentions, _dim(spark, tables_dir), run,
-                                        f"{run}/_checkpoint",
-                                        state_partitions=_state_partitions(spark))
+    with _dim(spark, tables_dir) as dim:
+        alert_streams.run_event_time_alerts(events, mentions, dim, run, f"{run}/_checkpoint",
+                                            state_partitions=_state_partitions(spark))
     return read_batches(spark, f"{run}/alerts", alert_streams.ALERT_SCHEMA).drop("batch_id")
 
 
@@ -171,22 +208,22 @@ def publish_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_batches(spark, f"{run}/messages", count_streams.MESSAGE_SCHEMA)
 
 
-def _log_records(spark: SparkSession, tables_dir: str, kind: str) -> DataFrame:
-    run = work_dir(spark, f"log_{kind}")
+def _log_records(spark: SparkSession, tables_dir: str, kind: str, work: str | None) -> DataFrame:
+    run = work or work_dir(spark, f"log_{kind}")
     (log,) = _streams(spark, tables_dir, "topic_log")
     log_streams.run_topic_records(log, kind, run, f"{run}/_checkpoint",
     state_partitions=_state_partitions(spark))
     return spark.read.parquet(f"{run}/{kind}").drop("batch_id")
 
 
-def stream_mention_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_mention_records(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
     """Typed mention rows decoded from the log read as a stream."""
-    return _log_records(spark, tables_dir, "mentions")
+    return _log_records(spark, tables_dir, "mentions", work)
 
 
-def stream_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_records(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
     """Typed event rows decoded from the log read as a stream."""
-    return _log_records(spark, tables_dir, "events")
+    return _log_records(spark, tables_dir, "events", work)
 
 
 def log_to_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -204,14 +241,15 @@ def log_to_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out
 
 
-def publish_alerts(spark: SparkSession, tables_dir: str, topic: str = "notify") -> DataFrame:
+def publish_alerts(spark: SparkSession, tables_dir: str, topic: str = "notify",
+                   work: str | None = None) -> DataFrame:
     """Confirmed alerts sent as JSON messages to a notification folder
-    (idempotently: a rerun sends nothing twice); returns the decoded
-    fields of the messages sent."""
-    run = work_dir(spark, "notify")
-    alerts = write_snapshot(confirmed_alerts_job(spark, tables_dir), f"{run}/alerts")
-    publish(alert_message(alerts, topic), f"{run}/messages", ["eventid", "country", "url"],
-            blocks=blocks_of(alerts))
-    return decode_alert_messages(spark.read.parquet(f"{run}/messages"))
+    (a rerun with the same ``work`` folder sends nothing twice); returns the
+    decoded fields of the messages sent."""
+    target = f"{work or work_dir(spark, 'notify')}/messages"
+    alerts = write_snapshot(confirmed_alerts_job(spark, tables_dir), f"{work_dir(spark, 'notify')}/alerts")
+    messages = alert_message(alerts, topic)
+    publish(messages, target, ["eventid", "country", "url"], blocks=blocks_of(alerts))
+    return decode_alert_messages(spark.read.schema(messages.schema).parquet(target))
 
 

@@ -138,6 +138,10 @@ CACHED_DIMENSION_SQL = EVENT_SCALE_DIM_SQL
 SCAN_POSTAL_CODES_SQL = "SELECT * FROM geocodes"
 
 
+#: Tasks that write the notifications of one block of event ids.
+BLOCK_WRITERS = 16
+
+
 def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return read_table(spark, tables_dir, name)
 
@@ -147,22 +151,25 @@ def user_interests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return subscribers.user_interests(_t(spark, tables_dir, "prefs"))
 
 
-def notify_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+def notify_users(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
     """Notifications: confirmed alerts fanned out to country followers.
 
     The alerts are stored first, so the size check before broadcasting them
     reads the stored table instead of recomputing the alert rule; the
     notifications are published to a folder sink partitioned by event-id
-    block, keyed so that a rerun sends nothing twice (checking only the
-    blocks of these alerts), and returned as sent.
+    block, keyed so that a rerun with the same ``work`` folder sends nothing
+    twice (checking only the blocks of these alerts), and returned as sent.
+    Rows are clustered by block first, each block over some tasks, so a block
+    isn't written as one small file by every task.
     """
-    run = work_dir(spark, "notify_users")
-    alerts = write_snapshot(confirmed_alerts_job(spark, tables_dir), f"{run}/alerts")
+    target = f"{work or work_dir(spark, 'notify_users')}/notifications"
+    alerts = write_snapshot(confirmed_alerts_job(spark, tables_dir), f"{work_dir(spark, 'notify_users')}/alerts")
     notes = subscribers.notify_users(alerts, user_interests(spark, tables_dir))
-    append_new(notes.withColumn("event_block", event_block()), f"{run}/notifications",
+    spread = F.pmod(F.xxhash64("usersid"), F.lit(BLOCK_WRITERS))
+    append_new(notes.withColumn("event_block", event_block()), target,
                ["usersid", "eventid", "country", "url"], partition_by="event_block",
-               partition_values=blocks_of(alerts))
-    return spark.read.parquet(f"{run}/notifications").drop("event_block")
+               partition_values=blocks_of(alerts), cluster_by=[F.col("event_block"), spread])
+    return spark.read.schema(notes.schema).parquet(target).drop("event_block")
 
 
 def alert_fanout_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -177,14 +184,12 @@ def user_prefs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def default_prefs(spark: SparkSession, tables_dir: str, lo: int = ALL_IDS[0],
-                  hi: int = ALL_IDS[1]) -> DataFrame:
-    """Default preference rows for users without one, appended to a copy of
-    the preference table with fresh ids; returns the new rows."""
+                  hi: int = ALL_IDS[1], work: str | None = None) -> DataFrame:
+    """Default preference rows for users without one, appended with fresh ids
+    to the preference table in ``work``; returns the new rows."""
     users, prefs = _t(spark, tables_dir, "users"), _t(spark, tables_dir, "prefs")
-    run = work_dir(spark, "default_prefs")
-    stored = write_snapshot(prefs, f"{run}/prefs")
-    new = write_snapshot(subscribers.default_prefs(users, stored, lo, hi), f"{run}/new_prefs")
-    append_stored(spark, subscribers.with_fresh_ids(new, stored), f"{run}/prefs")
+    new = write_snapshot(subscribers.default_prefs(users, prefs, lo, hi), f"{work_dir(spark, 'default_prefs')}/new")
+    append_new(subscribers.with_fresh_ids(new, prefs), f"{work or work_dir(spark, 'default_prefs')}/prefs", ["usersid"])
     return new
 
 
@@ -213,30 +218,26 @@ def weighted_assign(spark: SparkSession, tables_dir: str, seed: int = SEED) -> D
     return subscribers.weighted_assign(ids, _t(spark, tables_dir, "country_codes"), seed=seed)
 
 
-def generate_users(spark: SparkSession, tables_dir: str, n: int | None = None,
-                   seed: int = SEED) -> DataFrame:
-    """As many synthetic subscribers as the stored table holds (or ``n``),
-    written in files of at most 50,000 rows; returned without the password."""
-    countries = _t(spark, tables_dir, "country_codes")
-    if n is None:
-        n = _t(spark, tables_dir, "users").count()
-    users = subscribers.generate_users(spark, countries, n, seed=seed)
-    path = f"{work_dir(spark, 'generated_users')}/users"
-    users.write.option("maxRecordsPerFile", 50_000).parquet(path)
+def generate_users(spark: SparkSession, tables_dir: str, n: int = 100_000_000,
+                   seed: int = SEED, work: str | None = None) -> DataFrame:
+    """``n`` synthetic subscribers, appended to the user table in ``work`` in
+    files of at most a million rows; returned without the password."""
+    users = subscribers.generate_users(spark, _t(spark, tables_dir, "country_codes"), n, seed=seed)
+    path = f"{work or work_dir(spark, 'generated_users')}/users"
+    append_new(users, path, ["id"], batch_rows=1_000_000, key_range=(1, n))
     return checks.project_columns(spark.read.parquet(path))
 
 
 def append_rows(spark: SparkSession, tables_dir: str, seed: int = SEED) -> DataFrame:
-    """Append generated subscribers, with ids past the stored maximum, to a
-    copy of the subscriber table; returns the table after the append."""
+    """Append generated subscribers, with ids past the stored maximum, in
+    files of their own; returns the whole table after the append."""
     users = _t(spark, tables_dir, "users")
     path = f"{work_dir(spark, 'append_rows')}/users"
-    stored = write_snapshot(users, path)
-    top, count = stored.agg(F.max("id"), F.count(F.lit(1))).first()
+    top, count = users.agg(F.max("id"), F.count(F.lit(1))).first()
     first, n = (top or 0) + 1, max(1, count // 10)
     new = subscribers.generate_users(spark, _t(spark, tables_dir, "country_codes"), n,
                                      seed=seed, first_id=first)
-    return append_stored(spark, new.select(*users.columns), path, key_range=(first, first + n - 1))
+    return users.unionByName(append_stored(spark, new.select(*users.columns), path))
 
 
 def add_columns(spark: SparkSession, tables_dir: str) -> DataFrame:

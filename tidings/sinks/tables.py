@@ -7,7 +7,7 @@ rows behind, and a retried task never duplicates output.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -63,7 +63,8 @@ def only_new(df: DataFrame, stored: DataFrame | None, keys: list[str]) -> DataFr
 def append_new(df: DataFrame, path: str, keys: list[str], fmt: str = "parquet",
                batch_rows: int | None = None, partition_by: str | None = None,
                partition_values: list | None = None,
-               key_range: tuple[int, int] | None = None) -> None:
+               key_range: tuple[int, int] | None = None,
+               cluster_by: list[Column] | None = None) -> None:
     """Append the rows of ``df`` whose key is not stored yet at ``path``.
 
     Rerunning the same append, also after a failed attempt, neither loses
@@ -74,7 +75,8 @@ def append_new(df: DataFrame, path: str, keys: list[str], fmt: str = "parquet",
     the size of the append, not of the table. ``key_range`` (for a single
     numeric key) bounds the check to the stored keys in that inclusive
     range; the bound is pushed to the Parquet reader, which skips row groups
-    by their min/max statistics.
+    by their min/max statistics. ``cluster_by`` brings rows together before
+    they are written, which keeps the number of files down.
     """
     stored = stored_or_none(df.sparkSession, path, fmt)
     if stored is not None and partition_by and partition_values is not None:
@@ -82,6 +84,8 @@ def append_new(df: DataFrame, path: str, keys: list[str], fmt: str = "parquet",
     if stored is not None and key_range is not None:
         stored = stored.filter(F.col(keys[0]).between(*key_range))
     fresh = only_new(df, stored, keys)
+    if cluster_by:
+        fresh = fresh.repartition(*cluster_by)
     writer = fresh.write.format(fmt).mode("append")
     if partition_by:
         writer = writer.partitionBy(partition_by)

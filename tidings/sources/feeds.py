@@ -16,12 +16,14 @@ chunks; the archives reach Python in Arrow batches bounded by bytes
 from __future__ import annotations
 
 import io
+import lzma
 import zipfile
 import zlib
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tidings.functions.columns import feed_kind, file_name, typed_record, with_column_once
 from tidings.schemas import EVENT_LAYOUT, MENTION_LAYOUT
@@ -85,7 +87,7 @@ def _expand(batches):
             try:
                 members = _read_members(contents[i].as_py())
             except (zipfile.BadZipFile, zlib.error, EOFError, ValueError, OSError,
-                    NotImplementedError, RuntimeError) as exc:
+                    NotImplementedError, RuntimeError, lzma.LZMAError) as exc:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([path]), pa.nulls(1, pa.string()), pa.nulls(1, pa.int32()),
                      pa.nulls(1, pa.binary()), pa.array([f"unreadable: {exc}"])],
@@ -151,6 +153,11 @@ def classify_lines(lines: DataFrame, n_fields: int) -> DataFrame:
     return split.withColumn("reason", reason)
 
 
+def ingested_schema(layout) -> StructType:
+    """Schema of the typed records of a feed."""
+    return StructType.fromDDL(", ".join(["path string", "line_no int", *(f"{name} {kind}" for _, name, kind in layout)]))
+
+
 def parse_records(classified: DataFrame, layout) -> DataFrame:
     """Typed records of the accepted lines: ``path``, ``line_no`` and the
     typed columns of ``layout``."""

@@ -3,8 +3,8 @@
 Event and mention messages are JSON objects from wire field names (exact
 case) to strings; knowledge-graph messages are raw lines. Decoding uses
 ``from_json`` with the wire schema and a corrupt-record column, so torn JSON
-and values that are not JSON objects are set aside as rejects instead of
-failing the job, and then types the fields like the feed files.
+and values that are not JSON objects of strings are set aside as rejects
+instead of failing the job, and then types the fields like the feed files.
 """
 
 from __future__ import annotations
@@ -22,6 +22,11 @@ MENTIONS_TOPIC = "feed.mentions"
 GKG_TOPIC = "feed.gkg"
 CORRUPT = "_corrupt_record"
 
+_STRING = r'"[^"\\\x00-\x1f]*+(?:\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4})[^"\\\x00-\x1f]*+)*+"'
+_PAIR = rf"\s*+{_STRING}\s*+:\s*+{_STRING}\s*+"
+#: A JSON object whose values are all strings, with nothing around it.
+FLAT_OBJECT = rf"^\s*+\{{(?:\s*+|{_PAIR}(?:,{_PAIR})*+)\}}\s*+$"
+
 
 def read_log_stream(spark: SparkSession, fmt: str = "kafka", path: str | None = None,
                     options: dict[str, str] | None = None) -> DataFrame:
@@ -48,7 +53,8 @@ def _parse(log: DataFrame, topic: str, wire: StructType) -> DataFrame:
     messages = log.filter(F.col("topic") == topic).select(
         "topic", "partition", "offset", "value", "timestamp")
     return (with_column_once(messages, "m", parsed)
-            .withColumn("_ok", F.col("m").isNotNull() & F.col(f"m.{CORRUPT}").isNull()))
+            .withColumn("_ok", F.col("m").isNotNull() & F.col(f"m.{CORRUPT}").isNull()
+                        & F.col("value").cast("string").rlike(FLAT_OBJECT)))
 
 
 def decode_messages(log: DataFrame, topic: str, layout, wire: StructType) -> tuple[DataFrame, DataFrame]:

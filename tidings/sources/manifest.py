@@ -15,7 +15,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidings.functions.columns import file_name, slot_text
+from tidings.functions.columns import file_name, slot_text, slot_time
 
 SLOTS_PER_DAY = 96
 SLOT_SECONDS = 900
@@ -36,7 +36,7 @@ def feed_manifest(spark: SparkSession, start: str | dt.date, days: int = 1,
                   files: DataFrame | None = None) -> DataFrame:
     """``(slot, url, landed)`` for the 96 quarter-hour slots of each day from
     ``start`` 00:00 UTC; the end day is excluded."""
-    origin = F.unix_seconds(F.lit(str(start)).cast("date").cast("timestamp"))
+    origin = F.unix_date(F.lit(str(start)).cast("date")).cast("bigint") * 86400
     slots = spark.range(0, days * SLOTS_PER_DAY).select(
         F.timestamp_seconds(origin + F.col("id") * SLOT_SECONDS).alias("slot"))
     manifest = slots.select("slot", F.concat(F.lit(base), slot_text("slot"), F.lit(suffix))
@@ -68,8 +68,7 @@ def feed_manifest_grid(spark: SparkSession, years, months, days, hours, minutes,
                            (F.floor(idx / stride) % size + 1).cast("int"))
               for p, stride, size in zip(parts, strides, sizes)]
     text = F.format_string("%04d%02d%02d%02d%02d00", *values)
-    slots = (spark.range(0, total).select(F.try_to_timestamp(text, F.lit("yyyyMMddHHmmss"))
-                                          .alias("slot"), text.alias("_text"))
+    slots = (spark.range(0, total).select(slot_time(text).alias("slot"), text.alias("_text"))
              .filter(F.col("slot").isNotNull() & (slot_text("slot") == F.col("_text"))))
     manifest = slots.select("slot", F.concat(F.lit(base), F.col("_text"), F.lit(suffix))
                             .alias("url"))

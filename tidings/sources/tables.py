@@ -33,19 +33,19 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str,
     The schema is taken from the stored files when not given (a stream source
     needs it up front). ``max_files_per_trigger`` bounds each micro-batch. A
     table stored as a single file is streamed by watching its folder with a
-    file-name filter; whether it is a single file is read from Spark's own
-    file listing, so this works on any file system.
+    file-name filter; the file system is asked about that one path, so no
+    files are listed.
     """
     path = table_path(tables_dir, name)
-    stored = spark.read.parquet(path)
     if schema is None:
-        schema = stored.schema
+        schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     file = f"{name}.parquet"
-    listed = stored.inputFiles()
-    if len(listed) == 1 and listed[0].rstrip("/").endswith("/" + file):
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    system = found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if system.getFileStatus(found).isFile():
         folder = path.rstrip("/")[: -len(file)].rstrip("/")
         return reader.option("pathGlobFilter", file).parquet(folder)
     return reader.parquet(path)

@@ -12,20 +12,22 @@ Two modes:
   alerts are recorded next to the alerts.
 * **Event time** (``run_event_time_alerts``): both streams are watermarked
   and joined on event id within a time bound (a left-semi stream-stream
-  join), then de-duplicated by event id within the watermark, so each event
-  is alerted once however the rows fall into batches, and the checkpoint
-  makes restarts safe. There is no no-mention fallback in this mode.
+  join). Alerts are appended by event id, so each event is alerted once
+  however the rows fall into batches and however late an id comes again, and
+  the checkpoint makes restarts safe. There is no no-mention fallback in this mode.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tidings.functions.joins import bounded_broadcast
 from tidings.operators import alerts as ops
+from tidings.session import work_dir
+from tidings.sinks.messages import alert_message, blocks_of, event_block
+from tidings.sinks.tables import append_new, write_snapshot
 from tidings.sources import log as logsrc
 from tidings.streaming.batches import run_until_caught_up, write_batch
 
@@ -62,21 +64,23 @@ def alerts_of_batch(events: DataFrame, mentions: DataFrame,
 
 def write_alert_batch(events: DataFrame, mentions: DataFrame, dim: DataFrame, out: str,
                       batch_id: int) -> None:
-    """Write one batch's alerts to ``out/alerts`` and its counts of events,
-    mentions, critical rows and alerts to ``out/counts``."""
+    """Write one batch's alerts to ``out/alerts``, send them as messages to
+    ``out/messages``, and write its counts of events, mentions, critical rows
+    and alerts to ``out/counts``.
+
+    A batch can be a whole backlog, so it is read again for the counts (a few
+    columns of it) rather than kept on the executors."""
     alerts, critical = alerts_of_batch(events, mentions, dim)
-    alerts = alerts.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        write_batch(alerts, f"{out}/alerts", batch_id)
+    write_batch(alerts, f"{out}/alerts", batch_id)
+    alerts = events.sparkSession.read.schema(ALERT_SCHEMA).parquet(f"{out}/alerts/batch_id={batch_id}")
+    write_batch(alert_message(alerts), f"{out}/messages", batch_id)
 
-        def count(df: DataFrame, kind: str) -> DataFrame:
-            return df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(kind).alias("kind"), "n")
+    def count(df: DataFrame, kind: str) -> DataFrame:
+        return df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(kind).alias("kind"), "n")
 
-        counts = (count(events, "events").unionByName(count(mentions, "mentions"))
-                  .unionByName(count(critical, "critical")).unionByName(count(alerts, "alerts")))
-        write_batch(counts, f"{out}/counts", batch_id)
-    finally:
-        alerts.unpersist()
+    counts = (count(events, "events").unionByName(count(mentions, "mentions"))
+              .unionByName(count(critical, "critical")).unionByName(count(alerts, "alerts")))
+    write_batch(counts, f"{out}/counts", batch_id)
 
 
 def run_alert_stream(events: DataFrame, mentions: DataFrame, dim: DataFrame, out: str,
@@ -87,13 +91,9 @@ def run_alert_stream(events: DataFrame, mentions: DataFrame, dim: DataFrame, out
     dim = bounded_broadcast(dim)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            write_alert_batch(batch.filter(F.col("kind") == "event").select(*EVENT_COLUMNS),
-                              batch.filter(F.col("kind") == "mention").select(*MENTION_COLUMNS),
-                              dim, out, batch_id)
-        finally:
-            batch.unpersist()
+        write_alert_batch(batch.filter(F.col("kind") == "event").select(*EVENT_COLUMNS),
+                          batch.filter(F.col("kind") == "mention").select(*MENTION_COLUMNS),
+                          dim, out, batch_id)
 
     return run_until_caught_up(tag_and_union(events, mentions).writeStream.foreachBatch(handle),
                                checkpoint, trigger, state_partitions)
@@ -111,13 +111,9 @@ def run_log_alert_stream(log: DataFrame, dim: DataFrame, out: str, checkpoint: s
     dim = bounded_broadcast(dim)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            write_alert_batch(logsrc.event_records(batch).select(*EVENT_COLUMNS),
-                              logsrc.mention_records(batch).select(*MENTION_COLUMNS),
-                              dim, out, batch_id)
-        finally:
-            batch.unpersist()
+        write_alert_batch(logsrc.event_records(batch).select(*EVENT_COLUMNS),
+                          logsrc.mention_records(batch).select(*MENTION_COLUMNS),
+                          dim, out, batch_id)
 
     return run_until_caught_up(log.writeStream.foreachBatch(handle),
                                checkpoint, trigger, state_partitions)
@@ -141,12 +137,16 @@ def run_event_time_alerts(events: DataFrame, mentions: DataFrame, dim: DataFrame
                  .withWatermark("m_time", watermark))
     cond = F.expr(f"eventid = m_id AND m_time >= dateadded - INTERVAL {match_within} "
                   f"AND m_time <= dateadded + INTERVAL {match_within}")
-    confirmed = (critical.join(qualified, cond, "left_semi")
-                 .dropDuplicatesWithinWatermark(["eventid"])
-                 .select("eventid", "country", "url"))
+    confirmed = critical.join(qualified, cond, "left_semi").select("eventid", "country", "url")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{out}/alerts", batch_id)
+        # An id can be published again long after: what was alerted is looked up in the sink.
+        first = F.min(F.struct("country", "url")).alias("alert")
+        fresh = write_snapshot(batch.groupBy("eventid").agg(first).select("eventid", "alert.*"),
+                               f"{work_dir(batch.sparkSession, 'event_time_batch')}/alerts")
+        append_new(fresh.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+                   .withColumn("event_block", event_block()), f"{out}/alerts", ["eventid"],
+                   partition_by="event_block", partition_values=blocks_of(fresh))
 
     return run_until_caught_up(confirmed.writeStream.outputMode("append").foreachBatch(handle),
                                checkpoint, trigger, state_partitions)
