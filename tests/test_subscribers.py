@@ -194,3 +194,10 @@ def test_generated_users_do_not_depend_on_partitioning(spark, sf001):
     assert many.exceptAll(few).count() == 0 and few.exceptAll(many).count() == 0
     other_seed = subscribers.generate_users(spark, countries, 5000, seed=10)
     assert other_seed.exceptAll(few).count() > 0
+
+
+def test_lookup_from_seed_rows(spark, sf001):
+    seeded = plans.seed_dimension(spark, sf001)
+    assert [row["id"] for row in seeded.orderBy("id").collect()] == list(range(1, seeded.count() + 1))
+    assert seeded.select("code", "name").distinct().count() == seeded.count() >= 7
+    assert "NA" in {row["code"] for row in seeded.collect()}

@@ -8,7 +8,7 @@ place.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -129,6 +129,18 @@ def seed_dimension(spark: SparkSession, rows: list[tuple], schema: StructType) -
     return spark.createDataFrame(rows, schema)
 
 
+def from_seed_rows(rows: DataFrame, table: str) -> DataFrame:
+    """The lookup ``table`` from rows of literal text, as a load script lists them.
+
+    Names are trimmed, repeated rows count once, and the gazetteer id becomes
+    a number. A lookup is small, so one ordered window numbers its rows.
+    """
+    listed = (rows.where(F.col("table_name") == table)
+              .groupBy("code", F.trim("name").alias("name"), F.col("geonameid").try_cast("bigint").alias("geonameid"))
+              .agg(F.min("row_no").alias("row_no")))
+    return listed.select(F.row_number().over(Window.orderBy("row_no")).alias("id"), "code", "name", "geonameid")
+
+
 def continents(spark: SparkSession) -> DataFrame:
     """The continents lookup, seeded from its literal rows."""
     return seed_dimension(spark, CONTINENTS, TABLE_SCHEMAS["continents"])

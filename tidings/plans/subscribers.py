@@ -281,6 +281,12 @@ def create_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out
 
 
+def seed_dimension(spark: SparkSession, tables_dir: str, table: str = "continents") -> DataFrame:
+    """A typed lookup from its stored literal rows: ``(id, code, name,
+    geonameid)``, numbered in the order listed, each code and name once."""
+    return dimensions.from_seed_rows(_t(spark, tables_dir, "seed_rows"), table)
+
+
 def scan_jdbc(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The impact-score lookup as stored (from its stored copy; a database
     is read with ``sources.lookups.scan_jdbc``)."""
