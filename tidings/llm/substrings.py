@@ -7,9 +7,11 @@ same document. Matches never cross documents.
 Equal strings have to meet, wherever they are. So each string of ``LENGTH``
 bytes is represented by an anchor, the 16-gram in it with the smallest hash:
 equal strings have equal anchors. Neighbouring strings mostly share theirs, and
-together they form a piece of text. Pieces are dealt out to shards by their
-anchor. A task sorts the suffixes of its shard, and those that share ``LENGTH``
-bytes with a neighbour are repeats.
+together they form a piece of text. Pieces overlap and are several times as long
+as the texts, so the anchors are counted first, and only pieces whose anchor occurs
+again are cut. These are dealt out to shards by their anchor. A task sorts the
+suffixes of its shard, and those that share ``LENGTH`` bytes with a neighbour are
+repeats.
 
 Anchors that a sample shows to be frequent are spread over many shards. Each
 shard then passes on one string of every kind it has, and these are merged over
@@ -19,13 +21,14 @@ the place of each by binary search.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+import zstandard
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidings.llm.storage import stored
@@ -66,40 +69,77 @@ def pieces(raw: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return hashed[(lowest[starts] & np.uint64(0xFFFFFFFF)).astype(np.int64)].view(np.int64), starts, ends
 
 
+def _packed(text: Column) -> Column:
+    """Compressed UTF-8 bytes of texts, for the way through a shuffle."""
+    def prepare() -> Callable[[str | None], bytes]:
+        pack = zstandard.ZstdCompressor().compress
+        return lambda text: pack((text or "").encode())
+
+    return text_function("binary", pa.binary(), prepare)(text)
+
+
+def _anchors(frequent: list[int]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Anchors of each text but the frequent ones; those that a text has more than once come twice."""
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found, places = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+            for place, text in zip(*(column.to_pylist() for column in batch.columns)):
+                anchors, counts = np.unique(pieces((text or "").encode())[0], return_counts=True)
+                found.append(np.repeat(anchors, np.minimum(counts, 2)))
+                places.append(np.full(len(found[-1]), place))
+            anchors = np.concatenate(found)
+            rare = ~np.isin(anchors, frequent)
+            yield pa.record_batch([pa.array(anchors[rare]), pa.array(np.concatenate(places)[rare])],
+                                  ["anchor", "place"])
+
+    return find
+
+
 _PIECE = pa.schema([("doc", pa.int64()), ("same", pa.int64()), ("start", pa.int64()), ("end", pa.int64()),
                     ("anchor", pa.int64()), ("piece", pa.binary())])
 
 
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pieces of all texts. A piece that the task has seen earlier in the corpus is passed on without its bytes."""
-    held: dict[tuple[int, bytes], tuple] = {}
-    size = 0
-    repeats: list[tuple] = []
-
-    def flush() -> pa.RecordBatch:
-        rows = [(*place[1:], anchor, piece) for (anchor, piece), place in held.items()]
-        rows += [(*place[1:], 0, None) for place in repeats]
-        held.clear()
-        repeats.clear()
-        return pa.record_batch([pa.array(column, kind) for column, kind in zip(zip(*rows), _PIECE.types)]
-                               if rows else [pa.array([], kind) for kind in _PIECE.types], schema=_PIECE)
-
-    for batch in batches:
-        for doc, same, text in zip(*(column.to_pylist() for column in batch.columns)):
-            raw = (text or "").encode()
-            for anchor, start, end in zip(*(column.tolist() for column in pieces(raw))):
-                key, place = (anchor, raw[start:end]), (doc is None, doc, same, start, end)
-                first = held.setdefault(key, place)
-                if first is place:
-                    size += end - start
-                elif first != place:
-                    earlier = min(first, place, key=_order)
-                    repeats.append(place if earlier is first else first)
-                    held[key] = earlier
-            if size > HELD_BYTES or len(repeats) > 100_000:
-                yield flush()
-                size = 0
-    yield flush()
+def _cut(frequent: list[int]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Pieces under frequent anchors and under those that are listed with a text.
+
+    A piece that the task has seen earlier in the corpus is passed on without its bytes.
+    """
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[tuple[int, bytes], tuple] = {}
+        size = 0
+        repeats: list[tuple] = []
+        everywhere = frozenset(frequent)
+        unpack = zstandard.ZstdDecompressor().decompress
+
+        def flush() -> pa.RecordBatch:
+            rows = [(*place[1:], anchor, piece) for (anchor, piece), place in held.items()]
+            rows += [(*place[1:], 0, None) for place in repeats]
+            held.clear()
+            repeats.clear()
+            return pa.record_batch([pa.array(column, kind) for column, kind in zip(zip(*rows), _PIECE.types)]
+                                   if rows else [pa.array([], kind) for kind in _PIECE.types], schema=_PIECE)
+
+        for batch in batches:
+            for doc, same, packed, listed in zip(*(column.to_pylist() for column in batch.columns)):
+                raw = unpack(packed)
+                again = frozenset(listed or ())
+                for anchor, start, end in zip(*(column.tolist() for column in pieces(raw))):
+                    if anchor not in again and anchor not in everywhere:
+                        continue
+                    key, place = (anchor, raw[start:end]), (doc is None, doc, same, start, end)
+                    first = held.setdefault(key, place)
+                    if first is place:
+                        size += end - start
+                    elif first != place:
+                        earlier = min(first, place, key=_order)
+                        repeats.append(place if earlier is first else first)
+                        held[key] = earlier
+                if size > HELD_BYTES or len(repeats) > 100_000:
+                    yield flush()
+                    size = 0
+        yield flush()
+
+    return cut
 
 
 def _order(place: tuple) -> tuple:
@@ -187,21 +227,28 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     """
     total, size = docs.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
     shards = size // SHARD_BYTES + 1
-    frequent = docs.sparkSession.createDataFrame(
-        [(anchor,) for anchor in _frequent_anchors(docs, total)], "frequent long")
+    anchors = _frequent_anchors(docs, total)
+    frequent = docs.sparkSession.createDataFrame([(anchor,) for anchor in anchors], "frequent long")
+    # Texts that share a place, which is rare, only have more pieces cut than needed.
+    place = F.shiftrightunsigned(F.xxhash64("doc", "same"), 24)
+    again = (docs.select(place.alias("place"), "text")
+             .mapInArrow(_anchors(anchors), "anchor long, place long")
+             .withColumn("n", F.count("*").over(Window.partitionBy("anchor"))).where("n > 1")
+             .groupBy("place").agg(F.collect_set("anchor").alias("anchors")))
     shard = (F.when(F.col("piece").isNull(), F.xxhash64("doc", "same"))
              .when(F.col("spread"), F.xxhash64("anchor", F.pmod(F.xxhash64("doc", "same"), F.lit(SPREAD))))
              .otherwise(F.xxhash64("anchor")))
-    found = stored(docs.select("doc", "same", "text").mapInArrow(
-        _cut, "doc long, same long, start long, end long, anchor long, piece binary")
+    found = stored(docs.select("doc", "same", _packed(F.col("text")).alias("packed"), place.alias("place"))
+        .join(again, "place", "left").select("doc", "same", "packed", "anchors")
+        .mapInArrow(_cut(anchors), "doc long, same long, start long, end long, anchor long, piece binary")
         .join(F.broadcast(frequent), F.col("anchor") == F.col("frequent"), "left")  # at most 10,000 rows
         .withColumn("spread", F.col("frequent").isNotNull()).drop("frequent")
         .groupBy(F.pmod(shard, F.lit(shards)).alias("shard")).applyInArrow(_repeats, _SPAN), "spans")
     # Every shard passed on one string of each kind, so a kind has no more rows than there are shards.
     passed = found.where("string is not null").repartitionByRange("string")
-    place = F.struct(F.col("doc").isNull(), "doc", "same", "start")
-    later = (passed.withColumn("first", F.min(place).over(Window.partitionBy("string")))
-             .where(place != F.col("first")))
+    position = F.struct(F.col("doc").isNull(), "doc", "same", "start")
+    later = (passed.withColumn("first", F.min(position).over(Window.partitionBy("string")))
+             .where(position != F.col("first")))
     columns = ["doc", "same", "start", "end"]
     return found.where("string is null").select(columns).union(later.select(columns))
 
@@ -210,9 +257,8 @@ _RESULT = pa.struct([("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spa
                      ("kept_sha256", pa.string())])
 
 
-def _remaining(text: str | None, spans: list[dict[str, int]] | None) -> tuple[bytes, int, int]:
+def _remaining(raw: bytes, spans: list[dict[str, int]] | None) -> tuple[bytes, int, int]:
     """What is left of a text, its size and the number of gaps."""
-    raw = (text or "").encode()
     left, at, gaps = [], 0, 0
     end = -1
     for start, stop in sorted((span["start"], span["end"]) for span in spans or ()):
@@ -233,16 +279,18 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     texts = docs.select(F.col(key).cast("long").alias("doc"), F.xxhash64(F.col(text)).alias("same"),
                         F.col(text).alias("text"))
     spans = repeated_spans(texts).groupBy("doc", "same").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    joined = texts.join(spans.withColumnsRenamed({"doc": "d", "same": "s"}),
-                        F.col("doc").eqNullSafe(F.col("d")) & (F.col("same") == F.col("s")), "left")
+    joined = texts.select("doc", "same", _packed(F.col("text")).alias("packed")).join(
+        spans.withColumnsRenamed({"doc": "d", "same": "s"}),
+        F.col("doc").eqNullSafe(F.col("d")) & (F.col("same") == F.col("s")), "left")
 
     def digest(texts: pa.Array, spans: pa.Array) -> pa.Array:
         rows = []
-        for value, cut in zip(texts, spans):
-            left, size, gaps = _remaining(value.as_py(), cut.as_py())
+        unpack = zstandard.ZstdDecompressor().decompress
+        for packed, cut in zip(texts, spans):
+            left, size, gaps = _remaining(unpack(packed.as_py()), cut.as_py())
             rows.append({"n_bytes": size, "n_removed": size - len(left), "n_spans": gaps,
                          "kept_sha256": sha256(left).hexdigest()})
         return pa.array(rows, type=_RESULT)
 
     result = F.arrow_udf(digest, "n_bytes long, n_removed long, n_spans long, kept_sha256 string")
-    return joined.select(F.col("doc").alias(key), result("text", "spans").alias("r")).select(key, "r.*")
+    return joined.select(F.col("doc").alias(key), result("packed", "spans").alias("r")).select(key, "r.*")
