@@ -113,7 +113,7 @@ def _cut(frequent: list[int]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
 
         def flush() -> pa.RecordBatch:
             rows = [(*place[1:], anchor, piece) for (anchor, piece), place in held.items()]
-            rows += [(*place[1:], 0, None) for place in repeats]
+            rows += [(*place[1:], 0, None) for place in _merged(repeats)]
             held.clear()
             repeats.clear()
             return pa.record_batch([pa.array(column, kind) for column, kind in zip(zip(*rows), _PIECE.types)]
@@ -134,7 +134,9 @@ def _cut(frequent: list[int]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
                         earlier = min(first, place, key=_order)
                         repeats.append(place if earlier is first else first)
                         held[key] = earlier
-                if size > HELD_BYTES or len(repeats) > 100_000:
+                if len(repeats) > 100_000:
+                    repeats = _merged(repeats)
+                if size > HELD_BYTES or len(repeats) > 50_000:
                     yield flush()
                     size = 0
         yield flush()
@@ -142,6 +144,17 @@ def _cut(frequent: list[int]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
     return cut
 
 
+def _merged(places: list[tuple]) -> list[tuple]:
+    """Places of repeated text, with those of a document that touch or overlap made into one."""
+    merged: list[tuple] = []
+    for place in sorted(places):
+        if merged and merged[-1][:3] == place[:3] and place[3] <= merged[-1][4]:
+            merged[-1] = (*merged[-1][:4], max(merged[-1][4], place[4]))
+        else:
+            merged.append(place)
+    return merged
+
+
 def _order(place: tuple) -> tuple:
     return place[0], place[1] or 0, *place[2:]
 
