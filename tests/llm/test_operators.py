@@ -66,6 +66,19 @@ def test_bad_host_is_rejected_as_a_whole(spark):
     assert kept == {31, 70, *range(40, 60)}
 
 
+def test_hosts_of_symbols_or_repeated_lines_are_rejected(spark):
+    good = "one two three four five six seven eight nine ten eleven"
+    # Made-up junk: many symbols, and short lines that come again too far apart for repeated windows.
+    symbols = good + " ### $$$ |||"
+    lines = "\n".join(f"{a}\nsame line" for a in ("a b c d", "e f g h", "i j k l", "m n o p"))
+    rows = [(k, text, host) for host, text, start in (("fine", good, 0), ("symbols", symbols, 100), ("lines", lines, 200))
+            for k in range(start, start + 30)]
+    rows += [(300, symbols, "fine"), (301, good, "symbols"), (302, good, "lines")]
+    found = quality.judge_documents(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert not any(row["base_failed"] for row in found)
+    assert {row["doc_id"] for row in found if row["kept"]} == {300, *range(30)}
+
+
 def test_shards_take_turns(spark, odd_docs):
     names = [f"n{k}" for k in range(7)]
     owners = Counter(sharding.fill_table(names, 1009))

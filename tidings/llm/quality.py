@@ -1,7 +1,8 @@
 """Quality rules for documents, and verdicts on the hosts they come from.
 
-A host whose documents keep failing the rules is rejected as a whole. The
-failure rate of a host with few documents says little, so it is shrunk toward
+A host whose documents keep failing the rules is rejected as a whole. Many
+symbols or repeated lines count only there: a single such text may be a table
+or a program, a host full of them publishes junk. The failure rate of a host with few documents says little, so it is shrunk toward
 the rate of all hosts: a beta distribution is fitted to the rates of the hosts
 (method of moments) and serves as the prior of each host's own rate.
 """
@@ -21,6 +22,7 @@ SYMBOLS = b"#*$%&|<>"
 WINDOW = 5
 
 _FIELDS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+_MEASURES = (*_FIELDS, "n_lines")
 
 
 def _repeated_words(tokens: list[bytes]) -> int:
@@ -57,13 +59,14 @@ def measures(text: str | None) -> dict[str, int]:
         "n_symbols": sum(raw.count(symbol) for symbol in SYMBOLS),
         "n_dup_lines": len(lines) - len(set(lines)),
         "n_repeat_words": _repeated_words(tokens),
+        "n_lines": len(lines),
     }
 
 
 def text_measures(text: Column) -> Column:
     """The counts of a text as a struct of longs."""
-    return text_function(", ".join(f"{name} long" for name in _FIELDS),
-                         pa.struct([(name, pa.int64()) for name in _FIELDS]), lambda: measures)(text)
+    return text_function(", ".join(f"{name} long" for name in _MEASURES),
+                         pa.struct([(name, pa.int64()) for name in _MEASURES]), lambda: measures)(text)
 
 
 def base_failed() -> Column:
@@ -71,7 +74,17 @@ def base_failed() -> Column:
     return (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
 
 
-def host_verdicts(judged: DataFrame, failed: str = "base_failed", host: str = "host",
+def host_failed() -> Column:
+    """True for texts that count against their host.
+
+    Those are the failed ones, and texts with over one symbol for ten words or
+    with over three tenths of their lines repeated.
+    """
+    return (F.col("base_failed") | (10 * F.col("n_symbols") > F.col("n_words"))
+            | (10 * F.col("n_dup_lines") > 3 * F.col("n_lines")))
+
+
+def host_verdicts(judged: DataFrame, failed: str = "host_failed", host: str = "host",
                   max_rate: float = 0.5) -> DataFrame:
     """One row per host: documents, failures, shrunk failure rate and verdict.
 
@@ -94,14 +107,15 @@ def judge_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
                     host: str = "source", max_rate: float = 0.5) -> DataFrame:
     """The counts of every document, its own verdict and that of its host.
 
-    ``kept`` is false for documents that fail a rule themselves and for all
-    documents of a rejected host. Documents without a host are judged on their
+    ``kept`` is false for documents with ``base_failed`` and for all documents
+    of a rejected host. Documents without a host are judged on their
     own. Null and empty texts have no words and fail. Other columns of
     ``docs`` are not read; each input row gives one row, repeated rows too. An
     empty table gives an empty result.
     """
     counted = docs.select(F.col(key), F.col(host).alias("host"), text_measures(F.col(text)).alias("m"))
-    judged = stored(counted.select(key, "host", "m.*").withColumn("base_failed", base_failed()), "judged")
+    judged = stored(counted.select(key, "host", "m.*").withColumn("base_failed", base_failed())
+                    .withColumn("host_failed", host_failed()), "judged")
     hosts = bounded_broadcast(host_verdicts(judged, max_rate=max_rate))
     return (judged.join(hosts, "host", "left")
             .select(key, *_FIELDS, "base_failed",
