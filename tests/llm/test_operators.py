@@ -268,6 +268,62 @@ def test_licences_are_inherited(spark):
                    None: ("MIT", "own"), "LICENSEE/x": (None, None)}
 
 
+def test_usual_notices_and_licence_texts(spark):
+    header = """# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU {}General Public License as published by
+# the Free Software Foundation, either version {} of the License, or
+# (at your option) any later version."""
+    mit = """Copyright (c) the authors
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:"""
+    affero = """                    GNU AFFERO GENERAL PUBLIC LICENSE
+                       Version 3, 19 November 2007
+""" + "words of the text\n" * 50 + """  13. Remote Network Interaction; Use with the GNU General Public License.
+You have permission to combine any covered work with a work licensed
+under version 3 of the GNU General Public License."""
+    bsd = """Redistribution and use in source and binary forms, with or without modification,
+are permitted provided that the following conditions are met:
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice, this
+   list of conditions and the following disclaimer in the documentation and/or
+   other materials provided with the distribution."""
+    names = """
+3. Neither the name of the copyright holder nor the names of its contributors
+   may be used to endorse or promote products derived from this software without
+   specific prior written permission."""
+    isc = """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies."""
+    mozilla = """Mozilla Public License Version 2.0
+==================================
+
+1. Definitions
+--------------
+
+1.1. "Contributor"
+    means each individual or legal entity that creates, contributes to
+    the creation of, or owns Covered Software."""
+    wanted = {mozilla: "MPL-2.0", header.format("", 3): "GPL-3.0", header.format("", 2): "GPL-2.0", header.format("Lesser ", 2.1): "LGPL-2.1",
+              header.format("Affero ", 3): "AGPL-3.0", affero: "AGPL-3.0", mit: "MIT", bsd: "BSD-2-Clause",
+              bsd + names: "BSD-3-Clause", isc: "ISC", "Licensed under CC BY-SA 4.0": "CC-BY-SA-4.0",
+              "Licensed under CC BY 3.0": "CC-BY-3.0", "SPDX-License-Identifier: MIT": "MIT", "Released under the GPL": "GPL-3.0",
+              "No permission was given, so the terms of the deal were never released.": None}
+    rows = [(f"f{k}/LICENSE", text) for k, text in enumerate(wanted)] + [(f"f{k}/a/b", "") for k in range(len(wanted))]
+    # Prose makes the words of notices rare, as they are in a corpus.
+    rows += [(f"t/{k}", text) for k, text in enumerate(texts(4, 300))]
+    found = licences.licences(spark.createDataFrame(rows, "path string, text string")).collect()
+    got = {row["path"]: row["licence"] for row in found}
+    for k, licence in enumerate(wanted.values()):
+        assert got[f"f{k}/LICENSE"] == got[f"f{k}/a/b"] == licence
+    assert not any(licence for path, licence in got.items() if path.startswith("t/"))
+
+
 def test_pipeline_stages(spark, sf0001, odd_docs):
     docs = spark.read.parquet(f"{sf0001}/documents.parquet")
     result = corpus_pipeline.run(spark, sf0001)
