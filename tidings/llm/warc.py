@@ -89,7 +89,7 @@ def write_archives(pages: DataFrame, path: str, key: str = "page_id", url: str =
     digest = F.concat(F.lit("sha1:"), F.col("digest"))
     reply = F.concat(F.lit(f"HTTP/1.1 200 OK{END}Content-Type: text/html; charset=utf-8{END}Content-Length: "),
                      F.octet_length("html").cast("string"), F.lit(END + END))
-    host = F.coalesce(F.parse_url(encoded, F.lit("HOST")), F.lit(""))
+    host = F.coalesce(F.try_parse_url(encoded, F.lit("HOST")), F.lit(""))
     place = F.coalesce(F.regexp_extract(encoded, "^[^:]+://[^/?#]*([^#]*)", 1), F.lit(""))
     place = F.when(place.startswith("/"), place).otherwise(F.concat(F.lit("/"), place))
     http = F.lit("application/http; msgtype=response")

@@ -121,6 +121,8 @@ def whitened(vectors: DataFrame, most: int = 16, key: str = "vec_id", column: st
     rows = rows.where(F.size("x") == size)
     distinct = stored(rows.select("x").distinct(), "vectors")
     n, *sums = distinct.agg(F.count("*"), *(F.sum(F.get("x", F.lit(k))) for k in range(size))).first()
+    if n < 2:
+        return nothing
     sums = np.array(sums, np.int64)
 
     def centred(x: np.ndarray) -> np.ndarray:
