@@ -30,16 +30,21 @@ def _norm(v):
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return v
     if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 6)
+        return None if math.isnan(v) else v
     if isinstance(v, decimal.Decimal):
-        return round(float(v), 6)
+        return float(v)
     if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v)
     return v
 
 
 def _key(row):
-    return tuple((x is None, "" if x is None else str(x)) for x in row)
+    return tuple((x is None, "" if x is None else str(round(x, 6) if isinstance(x, float) else x)) for x in row)
+
+
+def _same(a, b) -> bool:
+    """Equal values; sums of numbers may differ in their last digits, as they depend on the order."""
+    return a == b or isinstance(a, float) and isinstance(b, float) and math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12)
 
 
 def rows_of(df) -> list[tuple]:
@@ -56,5 +61,5 @@ def assert_same(df, con, sql: str, ordered: bool = False):
     if not ordered:
         got, want = sorted(got, key=_key), sorted(want, key=_key)
     assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
-    assert got == want
+    assert all(_same(a, b) for one, other in zip(got, want) for a, b in zip(one, other, strict=True))
     return got

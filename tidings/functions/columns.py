@@ -52,6 +52,20 @@ def feed_kind(path: str | Column) -> Column:
     return F.split_part(file_name(path), F.lit("."), F.lit(2))
 
 
+def utc_day(ts: str | Column) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(col(ts)) / 86400).cast("int"))
+
+
+def row_digest(names: list[str], prefix: str = "digest") -> list[Column]:
+    """Two 64-bit hashes that together stand for the values of all columns.
+
+    Spark's hashes pass over nulls, so which columns are null is hashed too.
+    """
+    missing = F.concat(*(F.col(name).isNull().cast("int").cast("string") for name in names))
+    return [F.xxhash64(F.lit(seed), missing, *names).alias(f"{prefix}_{seed}") for seed in (1, 2)]
+
+
 def slot_text(ts: str | Column) -> Column:
     """A timestamp as the 14-digit slot text ``yyyyMMddHHmmss`` in UTC,
     whatever the session's time zone."""

@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 from tidings.operators import alerts as alert_ops
 from tidings.schemas import EVENT_LAYOUT, EVENT_WIRE_NAMES, MENTION_LAYOUT
 from tidings.session import work_dir
+from tidings.sinks.archive import append_archive, read_archive
 from tidings.sinks.messages import publish, read_messages
 from tidings.sinks.tables import append_new, stored_or_none
 from tidings.functions.columns import file_name
@@ -132,6 +133,15 @@ def ingest_event_files(spark: SparkSession, tables_dir: str, work: str | None =
                      work or work_dir(spark, "feeds"), "events")
 
 
+def daily_archive(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
+    """The daily event archive built from the landed event files, each record
+    once. A rerun with the same ``work`` folder adds no rows, and neither do
+    files delivered again."""
+    work = work or work_dir(spark, "daily_archive")
+    append_archive(ingest_event_files(spark, tables_dir, work), f"{work}/archive")
+    return read_archive(spark, f"{work}/archive")
+
+
 def ingest_raw_lines(spark: SparkSession, tables_dir: str, table: str = "gkg_lines") -> DataFrame:
     """Knowledge-graph lines forwarded unparsed to the table ``table``, with a
     per-file line count written beside it; returns the forwarded lines."""

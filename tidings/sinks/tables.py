@@ -80,7 +80,9 @@ def append_new(df: DataFrame, path: str, keys: list[str], fmt: str = "parquet",
     """
     stored = stored_or_none(df.sparkSession, path, fmt)
     if stored is not None and partition_by and partition_values is not None:
-        stored = stored.filter(F.col(partition_by).isin(list(partition_values)))
+        known = [value for value in partition_values if value is not None]
+        wanted = F.col(partition_by).isin(known)
+        stored = stored.filter(wanted if len(known) == len(partition_values) else wanted | F.col(partition_by).isNull())
     if stored is not None and key_range is not None:
         stored = stored.filter(F.col(keys[0]).between(*key_range))
     fresh = only_new(df, stored, keys)
