@@ -13,7 +13,7 @@ positive article still alerts. Category codes compare as exact text, so
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidings.functions.columns import at_or_beyond
@@ -31,6 +31,14 @@ def event_scale_dim(scale: DataFrame, codes: DataFrame) -> DataFrame:
                                F.col("event_name").alias("eventname")), "eventcode"))
 
 
+def is_qualified(confidence: int = 80, kind: int = 1, tone: float = 9) -> Column:
+    """Whether a mention confirms its event; null or false if not."""
+    return ((F.col("confidence") >= confidence)
+            & (F.col("mentiontype") == kind)
+            & (F.col("mentiontimedate") == F.col("eventtimedate"))
+            & at_or_beyond("mentiondoctone", tone))
+
+
 def qualified_mentions(mentions: DataFrame, confidence: int = 80, kind: int = 1,
                        tone: float = 9) -> DataFrame:
     """Mentions that confirm an event: confident, first, web, strongly toned.
@@ -38,11 +46,7 @@ def qualified_mentions(mentions: DataFrame, confidence: int = 80, kind: int = 1,
     Every column is kept and repeats stay repeated. The comparisons push down
     to the Parquet reader.
     """
-    return mentions.filter(
-        (F.col("confidence") >= confidence)
-        & (F.col("mentiontype") == kind)
-        & (F.col("mentiontimedate") == F.col("eventtimedate"))
-        & at_or_beyond("mentiondoctone", tone))
+    return mentions.filter(is_qualified(confidence, kind, tone))
 
 
 def root_events(events: DataFrame, require_country: bool = False) -> DataFrame:

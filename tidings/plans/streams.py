@@ -31,6 +31,7 @@ from tidings.streaming import alerts as alert_streams
 from tidings.streaming import counts as count_streams
 from tidings.streaming import log as log_streams
 from tidings.streaming.batches import read_batches
+from tidings.streaming.fallback import ALERTS, run_fallback_alerts
 from tidings.streaming.feeds import run_feed_ingest
 
 # Running counts per first-actor place country, blank and NULL as "".
@@ -64,6 +65,19 @@ SELECT CAST(eventid AS VARCHAR) AS eventid, country, url FROM ({CONFIRMED_ALERTS
 """
 
 
+# Alerts confirmed in time, and those of events that no article mentions in time.
+ALERT_FALLBACK_STREAM_SQL = f"""
+WITH d AS (SELECT globaleventid AS id, min(dateadded) + INTERVAL 15 MINUTE AS deadline FROM news_events GROUP BY 1),
+m AS (SELECT d.id, count(*) AS n, bool_or(coalesce(confidence >= 80 AND mentiontype = 1 AND mentiontimedate = eventtimedate
+                                                   AND abs(mentiondoctone) >= 9, false)) AS confirmed
+      FROM event_mentions e JOIN d ON e.globaleventid = d.id AND e.mentiontimedate <= d.deadline GROUP BY 1)
+SELECT DISTINCT c.eventid, c.country, c.url, m.n IS NOT NULL AS confirmed
+FROM ({CRITICAL_EVENTS_SQL}) c JOIN d ON c.eventid = d.id LEFT JOIN m ON c.eventid = m.id
+WHERE m.confirmed OR m.n IS NULL AND d.deadline < greatest((SELECT max(dateadded) FROM news_events),
+                                                           (SELECT max(mentiontimedate) FROM event_mentions))
+"""
+
+
 def _typed_sql(json_key: str, dtype: str) -> str:
     text = f"NULLIF(json_extract_string(j, '$.{json_key}'), '')"
     if dtype == "timestamp":
@@ -174,6 +188,18 @@ def event_time_alerts(spark: SparkSession, tables_dir: str, work: str | None = N
     return read_batches(spark, f"{run}/alerts", alert_streams.ALERT_SCHEMA).drop("batch_id")
 
 
+def alert_fallback_stream(spark: SparkSession, tables_dir: str, wait: str = "15 minutes",
+                          work: str | None = None) -> DataFrame:
+    """Alerts that wait for confirmation: ``(eventid, country, url, confirmed)``,
+    unconfirmed where no article mentions the event in time."""
+    run = work or work_dir(spark, "alert_fallback")
+    events, mentions = _streams(spark, tables_dir, "news_events", "event_mentions")
+    with _dim(spark, tables_dir) as dim:
+        run_fallback_alerts(events, mentions, dim, run, f"{run}/_checkpoint", wait,
+                            state_partitions=_state_partitions(spark))
+    return spark.read.schema(ALERTS).parquet(f"{run}/alerts").select("eventid", "country", "url", "confirmed")
+
+
 def stream_country_counts(spark: SparkSession, tables_dir: str, root_only: bool = False) -> DataFrame:
     """Running event counts per first-actor place country over the stream."""
     run = work_dir(spark, "country_counts")

@@ -59,11 +59,11 @@ def read_messages(spark: SparkSession, target: str, fmt: str = "parquet") -> Dat
     return spark.read.format(fmt).load(target)
 
 
-def alert_message(alerts: DataFrame, topic: str = "notify") -> DataFrame:
+def alert_message(alerts: DataFrame, topic: str = "notify", extra: tuple[str, ...] = ()) -> DataFrame:
     """Alerts as messages: a JSON object of ``eventid`` (decimal text),
-    ``country`` and ``url`` (NULL as JSON null), keyed by event id."""
+    ``country``, ``url`` (NULL as JSON null) and ``extra`` columns, keyed by event id."""
     value = F.to_json(F.struct(F.col("eventid").cast("string").alias("eventid"),
-                               F.col("country"), F.col("url")),
+                               F.col("country"), F.col("url"), *extra),
                       {"ignoreNullFields": "false"})
     return alerts.select(F.lit(topic).alias("topic"), F.col("eventid").cast("string").alias("key"),
                          value.alias("value"), "eventid", "country", "url")
