@@ -67,32 +67,43 @@ def slot_day(path: F.Column) -> F.Column:
     return F.when(day.rlike("^[0-9]{8}$"), day).otherwise(F.lit("unknown"))
 
 
-def land_feed(files: DataFrame, ending: str, layout, out: str, table: str) -> DataFrame:
-    """Ingest one feed's archives into ``out``: typed rows, rejected lines
-    and quarantined (unreadable) files; returns the typed table.
-
-    The typed and rejected tables are partitioned by the slot day of the file
-    name, and a rerun's key check reads only the days being landed. The
-    archives are expanded once into shared storage, which feeds all three
-    writes.
+def land_feeds(files: DataFrame, kinds: dict, out: str) -> dict[str, DataFrame]:
+    """Ingest archives of one or more feeds into ``out``: typed rows, rejected
+    lines and quarantined (unreadable) files; returns the typed tables.
+
+    ``kinds`` maps each table to the file ending and field layout of its feed.
+    Every archive is opened once: its lines go to shared storage, split by
+    feed, which all further writes read. The typed and rejected tables are
+    partitioned by the slot day of the file name, and a rerun's key check
+    reads only the days being landed.
     """
     spark = files.sparkSession
-    chosen = feeds.files_of_kind(files, ending)
-    days = [r[0] for r in chosen.select(slot_day(F.col("path"))).distinct().collect()]
+    table = F.lit(None)
+    for name, (ending, _) in kinds.items():
+        table = F.when(file_name("path").endswith(ending), name).otherwise(table)
+    chosen = files.where(table.isNotNull())
+    listed = chosen.select("path", "modification_time", "length")
+    days = [r[0] for r in listed.select(slot_day(F.col("path"))).distinct().collect()]
     lines = f"{work_dir(spark, 'expanded')}/lines"
-    feeds.expand_archives(chosen).write.parquet(lines)
-    expanded = spark.read.schema(feeds.EXPANDED_SCHEMA).parquet(lines)
-    records, rejects = feeds.ingest_lines(expanded, layout)
-    for df, name in ((records, table), (rejects, f"{table}_rejects")):
-        append_new(df.withColumn("slot_day", slot_day(F.col("path"))), f"{out}/{name}",
-                   ["path", "line_no"], partition_by="slot_day", partition_values=days)
+    feeds.expand_archives(chosen).withColumn("feed", table).write.partitionBy("feed").parquet(lines)
+    expanded = spark.read.schema(f"{feeds.EXPANDED_SCHEMA}, feed string").parquet(lines)
+    landed = {}
+    for name, (_, layout) in kinds.items():
+        records, rejects = feeds.ingest_lines(expanded.where(F.col("feed") == name), layout)
+        for df, target in ((records, name), (rejects, f"{name}_rejects")):
+            append_new(df.withColumn("slot_day", slot_day(F.col("path"))), f"{out}/{target}",
+                       ["path", "line_no"], partition_by="slot_day", partition_values=days)
+        landed[name] = stored_table(spark, f"{out}/{name}", records.schema)
     # Quarantine records which files are unreadable and why; the files
     # stay where they landed. Only file metadata is joined, so the scan
     # skips the file contents.
-    bad = feeds.unreadable_files(expanded)
-    listed = chosen.select("path", "modification_time", "length")
-    append_new(listed.join(bad, "path"), f"{out}/quarantine", ["path"])
-    return stored_table(spark, f"{out}/{table}", records.schema)
+    append_new(listed.join(feeds.unreadable_files(expanded), "path"), f"{out}/quarantine", ["path"])
+    return landed
+
+
+def land_feed(files: DataFrame, ending: str, layout, out: str, table: str) -> DataFrame:
+    """``land_feeds`` for the archives of a single feed; returns its typed table."""
+    return land_feeds(files, {table: (ending, layout)}, out)[table]
 
 
 def stored_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -192,9 +203,9 @@ def feed_to_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     tables, rejects, quarantine and the alerts table on the way."""
     run = work_dir(spark, "feed_to_alerts")
     files = _files(spark, tables_dir)
-    events = land_feed(files, feeds.EVENT_FILES, EVENT_LAYOUT, run, "events")
-    mentions = land_feed(files, feeds.MENTION_FILES, MENTION_LAYOUT, run, "mentions")
-    alerts = alert_ops.alerts_from(events, mentions, read_table(spark, tables_dir, "event_scale"),
+    landed = land_feeds(files, {"events": (feeds.EVENT_FILES, EVENT_LAYOUT),
+                                "mentions": (feeds.MENTION_FILES, MENTION_LAYOUT)}, run)
+    alerts = alert_ops.alerts_from(landed["events"], landed["mentions"], read_table(spark, tables_dir, "event_scale"),
                                    read_table(spark, tables_dir, "event_codes"))
     alerts.write.parquet(f"{run}/alerts")
     return spark.read.schema(alerts.schema).parquet(f"{run}/alerts")

@@ -68,6 +68,32 @@ def decode_messages(log: DataFrame, topic: str, layout, wire: StructType) -> tup
     return accepted, rejected
 
 
+def decode_once(log: DataFrame, topics: dict, raw_topic: str | None = None) -> DataFrame:
+    """All topics of a log decoded in one pass, one row per message.
+
+    ``topics`` maps a name to ``(topic, layout, wire schema)``. ``outcome`` is
+    that name for an accepted message, whose typed fields are in the struct
+    column of the same name; it is ``raw`` for messages of ``raw_topic`` and
+    ``rejects``, with a ``reason``, for torn ones. Both keep their ``value``.
+    """
+    text, outcome = F.col("value").cast("string"), F.lit("rejects")
+    rows = (log.select("topic", "partition", "offset", "value")
+            .filter(F.col("topic").isin([topic for topic, *_ in topics.values()] + [raw_topic] * bool(raw_topic))))
+    for name, (topic, _, wire) in topics.items():
+        schema = StructType([*wire.fields, StructField(CORRUPT, StringType(), True)])
+        parsed = F.from_json(text, schema, {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
+        rows = with_column_once(rows, f"_{name}", F.when((F.col("topic") == topic) & text.rlike(FLAT_OBJECT), parsed))
+        accepted = F.col(f"_{name}").isNotNull() & F.col(f"_{name}.{CORRUPT}").isNull()
+        outcome = F.when(accepted, name).otherwise(outcome)
+    outcome = F.when(F.col("topic") == raw_topic, "raw").otherwise(outcome) if raw_topic else outcome
+    kept = F.col("outcome").isin("raw", "rejects")
+    return rows.withColumn("outcome", outcome).select(
+        "topic", "partition", "offset", "outcome", F.when(kept, F.col("value")).alias("value"),
+        F.when(F.col("outcome") == "rejects", F.lit("not a JSON object")).alias("reason"),
+        *(F.when(F.col("outcome") == name, F.struct(*typed_record(lambda i, w: F.col(f"_{name}").getField(w), layout)))
+          .alias(name) for name, (_, layout, _) in topics.items()))
+
+
 def event_records(log: DataFrame) -> DataFrame:
     """Typed event rows of the event topic; repeats kept."""
     return decode_messages(log, EVENTS_TOPIC, EVENT_LAYOUT, EVENT_WIRE_SCHEMA)[0]

@@ -19,10 +19,11 @@ Two modes:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from tidings.functions.columns import at_or_beyond
 from tidings.functions.joins import bounded_broadcast
 from tidings.operators import alerts as ops
 from tidings.session import work_dir
@@ -30,6 +31,7 @@ from tidings.sinks.messages import alert_message, blocks_of, event_block
 from tidings.sinks.tables import append_new, write_snapshot
 from tidings.sources import log as logsrc
 from tidings.streaming.batches import run_until_caught_up, write_batch
+from tidings.streaming.log import TOPICS
 
 EVENT_COLUMNS = ["globaleventid", "isrootevent", "eventcode", "avgtone",
                  "actiongeo_countrycode", "sourceurl", "dateadded"]
@@ -49,38 +51,30 @@ def tag_and_union(events: DataFrame, mentions: DataFrame) -> DataFrame:
     return e.unionByName(m, allowMissingColumns=True)
 
 
-def alerts_of_batch(events: DataFrame, mentions: DataFrame,
-                    dim: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Alerts and critical rows of one micro-batch's events and mentions.
-
-    The emptiness test looks at the raw mentions of the batch, before any
-    filter: a single irrelevant mention switches the fallback off.
-    """
-    critical = ops.critical_events(events, dim)
-    if mentions.isEmpty():
-        return ops.unconfirmed_alerts(critical), critical
-    return ops.confirmed_alerts(critical, ops.qualified_mentions(mentions)), critical
-
-
-def write_alert_batch(events: DataFrame, mentions: DataFrame, dim: DataFrame, out: str,
-                      batch_id: int) -> None:
+def write_alert_batch(batch: DataFrame, dim: DataFrame, out: str, batch_id: int) -> None:
     """Write one batch's alerts to ``out/alerts``, send them as messages to
     ``out/messages``, and write its counts of events, mentions, critical rows
     and alerts to ``out/counts``.
 
-    A batch can be a whole backlog, so it is read again for the counts (a few
-    columns of it) rather than kept on the executors."""
-    alerts, critical = alerts_of_batch(events, mentions, dim)
+    A batch can be a whole backlog, so it is read once: the few rows that can
+    make an alert are stored, and events and mentions are counted in passing.
+    A single mention of any kind switches the fallback off.
+    """
+    seen = Observation()
+    event = F.col("kind") == "event"
+    telling = F.when(event, F.col("isrootevent") & at_or_beyond("avgtone", 9)).otherwise(ops.is_qualified())
+    rows = batch.observe(seen, F.count_if(event).alias("events"), F.count_if(~event).alias("mentions")).where(telling)
+    path = f"{work_dir(batch.sparkSession, 'alert_batch')}/rows"
+    rows.write.parquet(path)
+    rows = batch.sparkSession.read.schema(batch.schema).parquet(path)
+    critical = ops.critical_events(rows.where(event), dim)
+    alerts = (ops.confirmed_alerts(critical, ops.qualified_mentions(rows.where(~event))) if seen.get["mentions"]
+              else ops.unconfirmed_alerts(critical))
     write_batch(alerts, f"{out}/alerts", batch_id)
-    alerts = events.sparkSession.read.schema(ALERT_SCHEMA).parquet(f"{out}/alerts/batch_id={batch_id}")
+    alerts = batch.sparkSession.read.schema(ALERT_SCHEMA).parquet(f"{out}/alerts/batch_id={batch_id}")
     write_batch(alert_message(alerts), f"{out}/messages", batch_id)
-
-    def count(df: DataFrame, kind: str) -> DataFrame:
-        return df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(kind).alias("kind"), "n")
-
-    counts = (count(events, "events").unionByName(count(mentions, "mentions"))
-              .unionByName(count(critical, "critical")).unionByName(count(alerts, "alerts")))
-    write_batch(counts, f"{out}/counts", batch_id)
+    counts = {**seen.get, "critical": critical.count(), "alerts": alerts.count()}
+    write_batch(batch.sparkSession.createDataFrame(list(counts.items()), COUNT_SCHEMA).coalesce(1), f"{out}/counts", batch_id)
 
 
 def run_alert_stream(events: DataFrame, mentions: DataFrame, dim: DataFrame, out: str,
@@ -91,9 +85,7 @@ def run_alert_stream(events: DataFrame, mentions: DataFrame, dim: DataFrame, out
     dim = bounded_broadcast(dim)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_alert_batch(batch.filter(F.col("kind") == "event").select(*EVENT_COLUMNS),
-                          batch.filter(F.col("kind") == "mention").select(*MENTION_COLUMNS),
-                          dim, out, batch_id)
+        write_alert_batch(batch, dim, out, batch_id)
 
     return run_until_caught_up(tag_and_union(events, mentions).writeStream.foreachBatch(handle),
                                checkpoint, trigger, state_partitions)
@@ -105,15 +97,21 @@ def run_log_alert_stream(log: DataFrame, dim: DataFrame, out: str, checkpoint: s
     """Per-batch alerts from one stream of the message log carrying both the
     event and the mention topic (a single subscription, so a micro-batch
     holds whatever both topics delivered since the last one). Messages are
-    decoded per batch; torn messages are left out. Writes ``out/alerts`` and
-    ``out/counts`` as ``run_alert_stream`` does.
+    decoded per batch, once and only as far as the rule needs them; torn
+    messages are left out. Writes ``out/alerts`` and ``out/counts`` as
+    ``run_alert_stream`` does.
     """
     dim = bounded_broadcast(dim)
+    topics = {name: (topic, [field for field in layout if field[1] in EVENT_COLUMNS + MENTION_COLUMNS], wire)
+              for name, (topic, layout, wire) in TOPICS.items()}
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_alert_batch(logsrc.event_records(batch).select(*EVENT_COLUMNS),
-                          logsrc.mention_records(batch).select(*MENTION_COLUMNS),
-                          dim, out, batch_id)
+        decoded = logsrc.decode_once(batch, topics).where("outcome <> 'rejects'")
+        kind = F.when(F.col("outcome") == "events", "event").otherwise("mention").alias("kind")
+        events = [F.col(f"events.{name}") for name in EVENT_COLUMNS if name not in MENTION_COLUMNS]
+        mentions = [F.col(f"mentions.{name}") for name in MENTION_COLUMNS if name not in EVENT_COLUMNS]
+        eventid = F.coalesce("events.globaleventid", "mentions.globaleventid").alias("globaleventid")
+        write_alert_batch(decoded.select(kind, eventid, *events, *mentions), dim, out, batch_id)
 
     return run_until_caught_up(log.writeStream.foreachBatch(handle),
                                checkpoint, trigger, state_partitions)

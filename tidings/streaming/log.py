@@ -1,18 +1,19 @@
 """Landing the message log as typed tables, as a restartable stream.
 
-Each micro-batch decodes its messages and writes accepted rows and rejects
-into its own batch folder (overwritten on replay), and the checkpoint records
-the offsets processed, so a restart resumes after the last committed batch
-and never lands a message twice.
+Each micro-batch is decoded once, into a stored table split by what became of
+the messages. Accepted rows, raw lines and rejects are written from there into
+batch folders of their own, so nothing is kept on the executors however large
+a batch is. The checkpoint records the offsets processed: a restart resumes
+after the last committed batch and never lands a message twice.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 from tidings.schemas import (EVENT_LAYOUT, EVENT_WIRE_SCHEMA, MENTION_LAYOUT,
                              MENTION_WIRE_SCHEMA)
+from tidings.session import work_dir
 from tidings.sources import log as logsrc
 from tidings.streaming.batches import run_until_caught_up, write_batch
 
@@ -22,21 +23,27 @@ TOPICS = {
 }
 
 
+def _land(batch: DataFrame, batch_id: int, topics: dict, rejects: str, out: str, raw_topic: str | None = None) -> None:
+    """Write one batch to ``out``: a table per topic, raw lines to ``gkg`` and torn messages to ``rejects``."""
+    decoded = logsrc.decode_once(batch, topics, raw_topic)
+    path = f"{work_dir(batch.sparkSession, 'decoded')}/messages"
+    decoded.write.partitionBy("outcome").parquet(path)
+    stored = batch.sparkSession.read.schema(decoded.schema).parquet(path)
+    for name in topics:
+        write_batch(stored.where(f"outcome = '{name}'").select("partition", "offset", f"{name}.*"), f"{out}/{name}", batch_id)
+    write_batch(stored.where("outcome = 'rejects'").select("topic", "partition", "offset", "value", "reason"),
+                f"{out}/{rejects}", batch_id)
+    if raw_topic:
+        write_batch(stored.where("outcome = 'raw'").select("partition", "offset", "value"), f"{out}/gkg", batch_id)
+
+
 def run_topic_records(log: DataFrame, kind: str, out: str, checkpoint: str,
                       trigger: str | None = None,
                       state_partitions: int | None = None):
     """Decode one topic (``events`` or ``mentions``) of a log stream into
     ``out/<kind>`` with rejected messages in ``out/<kind>_rejects``."""
-    topic, layout, wire = TOPICS[kind]
-
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            accepted, rejected = logsrc.decode_messages(batch, topic, layout, wire)
-            write_batch(accepted, f"{out}/{kind}", batch_id)
-            write_batch(rejected, f"{out}/{kind}_rejects", batch_id)
-        finally:
-            batch.unpersist()
+        _land(batch, batch_id, {kind: TOPICS[kind]}, f"{kind}_rejects", out)
 
     return run_until_caught_up(log.writeStream.foreachBatch(handle),
                                checkpoint, trigger, state_partitions)
@@ -47,19 +54,8 @@ def run_log_to_tables(log: DataFrame, out: str, checkpoint: str,
                       state_partitions: int | None = None):
     """Land every topic of the log: typed events and mentions, raw
     knowledge-graph lines, and rejected messages."""
-
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            rejects = None
-            for kind, (topic, layout, wire) in TOPICS.items():
-                accepted, rejected = logsrc.decode_messages(batch, topic, layout, wire)
-                write_batch(accepted, f"{out}/{kind}", batch_id)
-                rejects = rejected if rejects is None else rejects.unionByName(rejected)
-            write_batch(rejects, f"{out}/rejects", batch_id)
-            write_batch(logsrc.raw_records(batch, raw_topic), f"{out}/gkg", batch_id)
-        finally:
-            batch.unpersist()
+        _land(batch, batch_id, TOPICS, "rejects", out, raw_topic)
 
     return run_until_caught_up(log.writeStream.foreachBatch(handle),
                                checkpoint, trigger, state_partitions)
