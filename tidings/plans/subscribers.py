@@ -16,12 +16,12 @@ from tidings.plans.alerts import CONFIRMED_ALERTS_SQL, EVENT_SCALE_DIM_SQL
 from tidings.plans.alerts import confirmed_alerts as confirmed_alerts_job
 from tidings.schemas import TABLE_SCHEMAS
 from tidings.session import work_dir
+from tidings.sinks.commits import append_in_batches
 from tidings.sinks.messages import blocks_of, event_block
 from tidings.sinks.tables import append_new
-from tidings.sinks.tables import append_rows as append_stored
 from tidings.sinks.tables import stored_or_none, write_snapshot
+from tidings.sources.lookups import id_ranges, scan_ranges, scan_stored
 from tidings.sources.lookups import scan_postal_codes as read_postal
-from tidings.sources.lookups import scan_stored
 from tidings.sources.tables import read_table, table_path
 
 SEED = 42
@@ -228,16 +228,18 @@ def generate_users(spark: SparkSession, tables_dir: str, n: int = 100_000_000,
     return checks.project_columns(spark.read.parquet(path))
 
 
-def append_rows(spark: SparkSession, tables_dir: str, seed: int = SEED) -> DataFrame:
+def append_rows(spark: SparkSession, tables_dir: str, seed: int = SEED, batch_rows: int = 50_000,
+                work: str | None = None) -> DataFrame:
     """Append generated subscribers, with ids past the stored maximum, in
-    files of their own; returns the whole table after the append."""
+    commits of at most ``batch_rows`` rows; returns the whole table after the
+    append. A rerun with the same ``work`` folder adds what a failed one left out."""
     users = _t(spark, tables_dir, "users")
-    path = f"{work_dir(spark, 'append_rows')}/users"
     top, count = users.agg(F.max("id"), F.count(F.lit(1))).first()
     first, n = (top or 0) + 1, max(1, count // 10)
     new = subscribers.generate_users(spark, _t(spark, tables_dir, "country_codes"), n,
                                      seed=seed, first_id=first)
-    return users.unionByName(append_stored(spark, new.select(*users.columns), path))
+    return users.unionByName(append_in_batches(new.select(*users.columns), f"{work or work_dir(spark, 'append_rows')}/users",
+                                               batch_rows=batch_rows))
 
 
 def add_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -294,9 +296,11 @@ def scan_jdbc(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def scan_jdbc_partitioned(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The subscriber table without passwords (from its stored copy; a
-    database is read in id ranges with ``sources.lookups.scan_jdbc_partitioned``)."""
-    return checks.project_columns(scan_stored(spark, table_path(tables_dir, "users")))
+    """The subscriber table without passwords, read in id ranges of about
+    equal size (from its stored copy; a database is read in the same ranges
+    with ``sources.lookups.scan_jdbc_partitioned``)."""
+    users = scan_stored(spark, table_path(tables_dir, "users"))
+    return checks.project_columns(scan_ranges(users, id_ranges(users, "id", spark.sparkContext.defaultParallelism)))
 
 
 def cached_dimension(spark: SparkSession, tables_dir: str, name: str = "event_scale_dim") -> DataFrame:

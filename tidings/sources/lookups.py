@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -22,18 +24,41 @@ def scan_jdbc(spark: SparkSession, url: str, table: str,
     return spark.read.jdbc(url, table, properties=properties or {})
 
 
+def id_ranges(ids: DataFrame, column: str = "id", parts: int = 100) -> list[str]:
+    """Conditions that split a table into ranges of about equal row counts.
+
+    Ids cluster where subscribers signed up in bulk, so the bounds are
+    quantiles of the ids, not equal steps. Every row, whatever its id, meets
+    exactly one condition; rows without one belong to the first.
+    """
+    shares = [k / parts for k in range(1, parts)]
+    found = ids.agg(F.percentile_approx(column, shares or [0.5], 10_000)).first()[0] if parts > 1 else None
+    bounds = sorted(set(found or []))
+    if not bounds:
+        return ["1 = 1"]
+    inner = [f"{column} >= {low} AND {column} < {high}" for low, high in zip(bounds, bounds[1:])]
+    return [f"{column} < {bounds[0]} OR {column} IS NULL", *inner, f"{column} >= {bounds[-1]}"]
+
+
+def scan_ranges(table: DataFrame, ranges: list[str]) -> DataFrame:
+    """A stored table read range by range; each skips the row groups outside it."""
+    return reduce(DataFrame.unionAll, (table.where(condition) for condition in ranges))
+
+
 def scan_jdbc_partitioned(spark: SparkSession, url: str, table: str, column: str = "id",
                           lower: int = 0, upper: int = 120_000_000, num_partitions: int = 100,
                           properties: dict[str, str] | None = None,
                           drop: tuple[str, ...] = ("pass",)) -> DataFrame:
     """A database table read in ``num_partitions`` parallel id ranges.
 
-    The bounds only decide how the id range is split; rows outside them are
-    still read (by the first and last range). The password is left out.
+    A first pass over the ids alone, in equal steps from ``lower`` to
+    ``upper``, finds ranges of equal size for the rows. Rows outside the
+    steps are read too. The password is left out.
     """
-    df = spark.read.jdbc(url, table, column=column, lowerBound=lower, upperBound=upper,
-                         numPartitions=num_partitions, properties=properties or {})
-    return project_columns(df, drop)
+    ids = spark.read.jdbc(url, f"(SELECT {column} FROM {table}) ids", column=column, lowerBound=lower,
+                          upperBound=upper, numPartitions=num_partitions, properties=properties or {})
+    rows = spark.read.jdbc(url, table, predicates=id_ranges(ids, column, num_partitions), properties=properties or {})
+    return project_columns(rows, drop)
 
 
 def read_delimited(spark: SparkSession, path: str, schema: StructType, sep: str = "\t",
