@@ -1,10 +1,12 @@
 """A hidden Markov language model.
 
 Every word is emitted by a latent state, and states follow each other by
-learned probabilities. Frequent words have emission probabilities of their own.
-The other words are grouped by their ending; a state emits the group, and the
-word's share of its group comes from its count in the corpus, so every text
-has a proper probability.
+learned probabilities. Frequent words have emission probabilities of their own,
+the more of them the more distinct words the corpus has. The other words are
+grouped by their ending; a state emits the group, and the word's share of its
+group comes from its count in the corpus, so every text has a proper
+probability. Words seen once are always in the groups: they tell the states
+how likely words are that they have never seen.
 
 Training is Baum-Welch: a short start on a bounded sample, then rounds over all
 training texts in which every task adds up the expected counts of its texts and
@@ -37,6 +39,11 @@ SEGMENT = 1024
 MAX_COUNTED = 300_000
 #: Sequences that take their steps together.
 ABREAST = 512
+#: Frequent words: at least (if there are as many), one of so many distinct words, and at most. A task
+#: needs about 200 bytes for each of them.
+FREQUENT = 30_000
+DISTINCT_PER_FREQUENT = 20
+MOST_FREQUENT = 100_000
 
 
 def _ending(word: bytes) -> int:
@@ -117,17 +124,29 @@ def _abreast(sequences: list[np.ndarray], many: int = ABREAST) -> Iterator[tuple
 
 
 def likelihoods(states: States, sequences: list[np.ndarray]) -> np.ndarray:
-    """Log10 probability of each sequence by the scaled forward recursion."""
+    """Log10 probability of each sequence by the scaled forward recursion.
+
+    The sequences are walked through in blocks of ``SEGMENT`` steps that carry
+    the state along, so a long one doesn't make the table of all others longer.
+    """
     result = np.zeros(len(sequences))
-    for chosen, table, lengths in _abreast(sequences, 4 * ABREAST):  # nothing is kept from step to step
+    order = np.argsort([-len(s) for s in sequences], kind="stable")
+    for at in range(0, len(order), 4 * ABREAST):
+        chosen = order[at : at + 4 * ABREAST]
+        lengths = np.array([len(sequences[j]) for j in chosen])
         total = np.zeros(len(chosen))
         forward = np.repeat(states.start[None], len(chosen), 0)
-        alive = np.searchsorted(-lengths, -np.arange(len(table)), "left")  # longer than t
-        for t, n in enumerate(alive):
-            forward = forward[:n] * states.emit[table[t, :n]]
-            scale = forward.sum(1)
-            total[:n] += np.log10(scale)
-            forward = (forward / scale[:, None]) @ states.move
+        for start in range(0, lengths[0], SEGMENT):
+            parts = [sequences[j][start : start + SEGMENT] for j in chosen[: np.count_nonzero(lengths > start)]]
+            table = np.zeros((len(parts[0]), len(parts)), np.int32)
+            for column, part in enumerate(parts):
+                table[: len(part), column] = part
+            alive = np.searchsorted(-lengths, -np.arange(start, start + len(table)), "left")  # longer than t
+            for t, n in enumerate(alive):
+                forward = forward[:n] * states.emit[table[t, :n]]
+                scale = forward.sum(1)
+                total[:n] += np.log10(scale)
+                forward = (forward / scale[:, None]) @ states.move
         result[chosen] = total
     return result
 
@@ -187,6 +206,34 @@ def first_states(sequences: list[np.ndarray], base: np.ndarray, k: int, rounds:
     return States(np.full(k, 1 / k), np.full((k, k), 0.1 / k) + 0.9 * np.eye(k), emit)
 
 
+def frequent_words(counts: DataFrame, most: int) -> DataFrame:
+    """At most ``most`` words that are seen more often than all others, and more than once.
+
+    The count that separates them comes from a histogram of the counts, so no
+    task sorts words. Words with equal counts are in or out together.
+    """
+    taken, least = 0, None
+    for n, words_with_n in counts.where("n > 1").groupBy("n").count().orderBy(F.desc("n")).limit(most).collect():
+        taken += words_with_n
+        if taken > most:
+            break
+        least = n
+    return counts.where(F.col("n") >= least) if least else counts.where("false")
+
+
+def _segments(texts: DataFrame, vocabulary: Vocabulary, most: int) -> list[np.ndarray]:
+    """A sample of encoded pieces of texts, the same in every run."""
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for text in batch.column(0):
+                ids = vocabulary.encode([*words(lowered(text.as_py())), END])
+                parts = [ids[k : k + SEGMENT].tobytes() for k in range(0, len(ids), SEGMENT)]
+                yield pa.record_batch([pa.array(parts, pa.binary())], ["ids"])
+
+    pieces = texts.mapInArrow(cut, "ids binary").orderBy(F.xxhash64("ids")).limit(most)
+    return [np.frombuffer(row["ids"], np.int32) for row in pieces.collect()]
+
+
 def _corpus_round(texts: DataFrame, vocabulary: Vocabulary, states: States) -> np.ndarray:
     """Expected counts over all texts: summed in each task, then by Spark."""
     k = len(states.start)
@@ -217,19 +264,22 @@ class LanguageModel:
     states: States
 
 
-def train(texts: DataFrame, n_states: int = 8, frequent: int = 30_000, rounds: int = 2, sample: int = 2_000,
+def train(texts: DataFrame, n_states: int = 8, frequent: int | None = None, rounds: int = 2, sample: int = 2_000,
           text: str = "text") -> LanguageModel:
     """Count the words of all texts and train the states on all of them.
 
-    ``sample`` bounds the texts that the starting point is fitted on. Null
-    texts count as empty ones; an empty table gives a model that knows no word.
+    ``sample`` is about the number of texts that the starting point is fitted
+    on, of which at most twice as many pieces of ``SEGMENT`` words are used.
+    ``frequent`` bounds the words with probabilities of their own; by default
+    their number follows that of the distinct words. Null texts count as empty ones; an empty table gives a model that knows no word.
     """
     texts = texts.select(F.col(text).alias("text"))
     counts = stored(word_counts(texts), "word_counts")
     tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    top = stored(counts.orderBy(F.desc("n"), "word").limit(frequent), "frequent_words")
+    most = frequent or min(MOST_FREQUENT, max(FREQUENT, distinct // DISTINCT_PER_FREQUENT))
+    top = stored(frequent_words(counts, most), "frequent_words")
     group = F.crc32(F.substring("word", -2, 2)) % ENDINGS
-    endings = (counts.join(F.broadcast(top.select("word")), "word", "left_anti")  # ``frequent`` rows
+    endings = (counts.join(F.broadcast(top.select("word")), "word", "left_anti")  # ``most`` rows
                .groupBy(group.alias("ending")).agg(F.sum("n"), F.count("*")).collect())
     sizes = np.zeros((ENDINGS, 2))
     for ending, n, different in endings:
@@ -238,8 +288,8 @@ def train(texts: DataFrame, n_states: int = 8, frequent: int = 30_000, rounds: i
     vocabulary = Vocabulary({bytes(row["word"]): row["n"] for row in ordered}, sizes)
     base = vocabulary.frequencies()
     drawn = texts.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < 1_000_000 * sample / max(1, counts.where(
-        F.length("word") == 0).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0])).dropDuplicates().limit(2 * sample)
-    start = [vocabulary.encode([*words(lowered(row["text"])), END]) for row in drawn.toLocalIterator()]
+        F.length("word") == 0).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0])).dropDuplicates()
+    start = _segments(drawn, vocabulary, 2 * sample)
     states = first_states(start or [vocabulary.encode([END])], base, n_states)
     for _ in range(rounds):
         states = States.estimate(_corpus_round(texts, vocabulary, states), base)
