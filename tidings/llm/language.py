@@ -8,7 +8,6 @@ predicted. The features are frequencies of byte trigrams of the whole text.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import combinations
@@ -39,7 +38,6 @@ BLOCK = 1 << 20
 
 #: A-Z to lower case, all other ASCII characters but letters to a space.
 _PLAIN = bytes(c if c > 127 or chr(c).isalpha() else 32 for c in range(256)).lower()
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 def features(text: str) -> np.ndarray:
@@ -89,7 +87,7 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> dict[str, object]:
         """Language and score; ``und`` and 0 for a null text or one without letters."""
-        if not text or not _LETTER.search(text):
+        if not text or not any(map(str.isalpha, text)):
             return {"lang": UNDETERMINED, "score": 0.0}
         x = features(text)
         family, sure = self.families.predict(x)
@@ -106,7 +104,8 @@ def fit(labelled: DataFrame, per_language: int = 500, text: str = "text", lang:
     """
     usable = labelled.select(F.col(lang).alias("lang"), F.col(text).alias("text")).where(
         "lang is not null and text is not null")
-    counts = {row["lang"]: row["count"] for row in usable.groupBy("lang").count().collect()}
+    different = F.approx_count_distinct(F.xxhash64("text")).alias("n")
+    counts = {row["lang"]: row["n"] for row in usable.groupBy("lang").agg(different).collect()}
     if not counts:
         return None
     order = F.pmod(F.xxhash64("text"), F.lit(1_000_000))

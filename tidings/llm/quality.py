@@ -20,6 +20,9 @@ from tidings.llm.texts import text_function, words
 
 SYMBOLS = b"#*$%&|<>"
 WINDOW = 5
+#: Documents that the prior of a host counts as: where all hosts are alike, and at least.
+ALIKE = 1e6
+LEAST_PRIOR = 2.0
 
 _FIELDS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _MEASURES = (*_FIELDS, "n_lines")
@@ -88,16 +91,23 @@ def host_verdicts(judged: DataFrame, failed: str = "host_failed", host: str = "h
                   max_rate: float = 0.5) -> DataFrame:
     """One row per host: documents, failures, shrunk failure rate and verdict.
 
-    With hosts that all fail equally often, or a single host, the fitted prior
-    carries no information beyond the common rate and counts as one document.
+    Rates of small hosts differ by chance alone. This part is taken out of
+    their spread, so the prior is as strong as the hosts are alike (moments of
+    the beta-binomial distribution). Where the spread is no more than chance,
+    as with hosts of one document each, every host has the common rate.
     """
     hosts = (judged.where(F.col(host).isNotNull()).groupBy(host)
              .agg(F.count("*").alias("host_docs"),
                   F.sum(F.col(failed).cast("long")).alias("host_failures")))
-    rate = F.col("host_failures") / F.col("host_docs")
-    fit = hosts.agg(F.avg(rate).alias("mean"), F.var_samp(rate).alias("spread")).first()
-    mean, spread = fit["mean"] or 0.0, fit["spread"] or 0.0
-    strength = max(1.0, mean * (1 - mean) / spread - 1) if spread else 1.0
+    n, rate = F.col("host_docs"), F.col("host_failures") / F.col("host_docs")
+    count, docs, squares, failures, within, raw = hosts.agg(
+        F.count("*"), F.sum(n), F.sum(n * n), F.sum("host_failures"), F.sum(n * rate * (1 - rate)), F.sum(n * rate * rate)).first()
+    mean, strength = (failures / docs if docs else 0.0), ALIKE
+    if count > 1 and docs > count:
+        between, within = (raw - docs * mean**2) / (count - 1), within / (docs - count)
+        size = (docs - squares / docs) / (count - 1)
+        if between > within:
+            strength = min(ALIKE, max(LEAST_PRIOR, (within * size) / (between - within)))
     shrunk = (F.col("host_failures") + mean * strength) / (F.col("host_docs") + strength)
     return hosts.select(host, "host_docs", "host_failures", shrunk.alias("host_rate"),
                         (shrunk > max_rate).alias("host_rejected"))

@@ -99,7 +99,8 @@ def fit(labelled: DataFrame, max_rows: int = 20_000, max_features: int = 3_000,
     usable = labelled.select(F.col(text).alias("text"), F.col(grade).cast("int").alias("grade")).where(
         "text is not null and grade is not null")
     order = F.pmod(F.xxhash64("text"), F.lit(1_000_000))
-    drawn = usable.where(order < 1_000_000 * max_rows / max(1, usable.count())).dropDuplicates()
+    different = usable.agg(F.approx_count_distinct(F.xxhash64("text", "grade"))).first()[0]
+    drawn = usable.where(order < 1_000_000 * max_rows / max(1, different)).dropDuplicates()
     count = text_function("map<string, int>", pa.map_(pa.string(), pa.int32()),
                           lambda: lambda value: list(features(value).items()))
     sample = stored(drawn.select("grade", F.xxhash64("text").alias("id"), count("text").alias("features")), "graded")
