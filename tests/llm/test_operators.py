@@ -1,6 +1,7 @@
 """Operators against brute-force versions, on small rows with odd cases."""
 
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 from itertools import combinations
 from math import log10
@@ -66,6 +67,17 @@ def test_bad_host_is_rejected_as_a_whole(spark):
     assert kept == {31, 70, *range(40, 60)}
 
 
+def test_text_of_a_small_host_is_judged_on_its_own(spark):
+    good = "one two three four five six seven eight nine ten eleven"
+    # Made-up hosts of one text each, a tenth of them full of symbols.
+    rows = [(k, good + " ### $$$ |||" * (k % 10 == 0), f"host {k}") for k in range(100)]
+    found = quality.judge_documents(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert all(row["kept"] for row in found) and {round(row["host_rate"], 3) for row in found} == {0.1}
+    rows += [(k, "short", "bad") for k in range(200, 240)] + [(k, good, "fine") for k in range(300, 400)]
+    found = quality.judge_documents(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert {row["host"] for row in found if row["host_rate"] > 0.5} >= {"bad"}
+
+
 def test_hosts_of_symbols_or_repeated_lines_are_rejected(spark):
     good = "one two three four five six seven eight nine ten eleven"
     # Made-up junk: many symbols, and short lines that come again too far apart for repeated windows.
@@ -197,6 +209,57 @@ def test_benchmark_passages(spark, odd_docs):
     assert decontamination.without_passages(odd_docs, benchmark.limit(0)).count() == odd_docs.count()
 
 
+def test_short_items_are_found_as_whole_words(spark):
+    question = "What is the boiling point of water?"
+    docs = spark.createDataFrame([(1, f"Quiz. {question} 100 degrees"), (2, question.replace("boiling", "melting")),
+                                  (3, "what is the boiling point of waters?"), (4, "so the capital city is larger"),
+                                  (5, "the capital city is large."), (6, "the capital city is larger, the capital city is large")],
+                                 "doc_id long, text string")
+    items = spark.createDataFrame([(1, question), (2, "the capital city is large"), (3, "Paris")], "item_id long, text string")
+    found = decontamination.contaminated(docs, items)
+    assert {(row[0], row[1], row[2]) for row in found.collect()} == {(1, 1, 0), (5, 2, 0), (6, 2, 0)}
+
+
+def edit_distance_within(passage, text):
+    """Edits of the best alignment of the whole passage with any part of the text."""
+    row = np.zeros(len(text) + 1, int)
+    letters = np.frombuffer(text, np.uint8)
+    steps = np.arange(len(text) + 1)
+    for k, byte in enumerate(passage, 1):
+        new = np.concatenate([[k], np.minimum(row[:-1] + (letters != byte), row[1:] + 1)])
+        row = np.minimum.accumulate(new - steps) + steps
+    return row.min()
+
+
+def test_passages_equal_plain_edit_distance(monkeypatch):
+    monkeypatch.setattr(decontamination, "COMMON", 30)
+    rng = random.Random(8)
+    plain = [" ".join(rng.choices("alpha beta gamma delta epsilon zeta eta theta iota kappa".split(), k=14)) for _ in range(30)]
+    plain += ["ha " * 40, "ha ho " * 20, "ha " * 20 + "an end that is not repeated at all"]
+    index = decontamination.PassageIndex(list(enumerate(plain)))
+    assert index.repetitive and len(index.hashes)
+    for _ in range(80):
+        passage = list(rng.choice(plain))
+        for _ in range(rng.randrange(0, 8)):
+            passage[rng.randrange(len(passage))] = rng.choice(["", "x", "yz"])
+        text = rng.choice(plain)[:30] + " " + "".join(passage) + rng.choice([" tail", " ha" * 30])
+        found = {match["item_id"] for match in index.search(text)}
+        assert found == {k for k, (_, raw) in enumerate(index.items)
+                         if edit_distance_within(raw, text.encode()) <= index.budgets[k]}
+
+
+def test_repetitive_text_stays_small(monkeypatch):
+    items = [(k, f"{'word ' * 60}{k} ends {'otherwise ' * 5}") for k in range(10)]
+    monkeypatch.setattr(decontamination, "COMMON", 50)
+    index = decontamination.PassageIndex(items)
+    tracemalloc.start()
+    assert not index.search("word " * 5000)
+    found = index.search("word " * 5000 + items[7][1])
+    assert {"item_id": 7, "edits": 0} in [{"item_id": match["item_id"], "edits": match["edits"]} for match in found]
+    assert tracemalloc.get_traced_memory()[1] < 500e6
+    tracemalloc.stop()
+
+
 def test_language_on_held_out_texts(spark, sf001, odd_docs):
     docs = spark.read.parquet(f"{sf001}/documents.parquet").where("text is not null and lang is not null")
     model = language.fit(docs.where("doc_id % 4 > 0"), per_language=100)
@@ -205,6 +268,7 @@ def test_language_on_held_out_texts(spark, sf001, odd_docs):
     odd = {row["doc_id"]: row["p"] for row in odd_docs.select("doc_id", language.predicted(model)("text").alias("p")).collect()}
     assert {k for k, p in odd.items() if p["lang"] == "und"} == {60, 61, 62}
     assert all(0 <= p["score"] <= 1 for p in odd.values())
+    assert model.predict("½ ² ٣ _ 7")["lang"] == "und" and model.predict("½ é")["lang"] != "und"
     assert language.fit(docs.limit(0)) is None
 
 
@@ -231,6 +295,49 @@ def test_likelihood_is_exact(spark, odd_docs):
         assert row["n_known"] == sum(w in counts for w in tokens)
         assert row["base_score"] == pytest.approx(sum(log10((counts[w] + 1) / (total + distinct + 1)) for w in tokens))
         assert row["score"] < 0
+    wanted = slow_scores(model, counts, docs)
+    assert all(row["score"] == pytest.approx(wanted[row["doc_id"]]) for row in scored)
+
+
+def slow_scores(model, counts, docs):
+    """The forward recursion over one text after the other, word by word."""
+    grouped = defaultdict(list)
+    for word, n in counts.items():
+        if word not in model.vocabulary.counts:
+            grouped[markov._ending(word)].append(n)
+    scores = {}
+    for key, tokens in docs.items():
+        state, total = model.states.start, 0.0
+        for word in tokens:
+            number, share = model.vocabulary.encode([word])[0], 1.0
+            if word not in model.vocabulary.counts:
+                group = grouped[markov._ending(word)]
+                share = (counts[word] + 1) / (sum(group) + len(group) + 1)
+            state = state * model.states.emit[number]
+            total += log10(state.sum() * share)
+            state = state / state.sum() @ model.states.move
+        scores[key] = total
+    return scores
+
+
+def test_long_text_among_short_ones_takes_little_memory():
+    rng = np.random.default_rng(5)
+    states = markov.States(*(x / x.sum(axis, keepdims=True) for x, axis in
+                             ((rng.random(2), 0), (rng.random((2, 2)), 1), (rng.random((50, 2)), 0))))
+    sequences = [rng.integers(0, 50, n).astype(np.int32) for n in [100_000, *rng.integers(1, 60, 2000)]]
+    tracemalloc.start()
+    found = markov.likelihoods(states, sequences)
+    assert tracemalloc.get_traced_memory()[1] < 50e6
+    tracemalloc.stop()
+    assert found[5] == pytest.approx(markov.likelihoods(states, sequences[5:6])[0])
+
+
+@pytest.mark.parametrize("size", ["sf0.001", "sf0.01"])
+def test_model_beats_word_counts_on_held_out_texts(spark, data_root, size):
+    docs = spark.read.parquet(f"{data_root}/{size}/documents.parquet")
+    found = markov.score_texts(docs.where("doc_id % 7 = 2"), markov.train(docs.where("doc_id % 7 <> 2")), ["doc_id"])
+    score, base = found.agg({"score": "sum", "base_score": "sum"}).select("sum(score)", "sum(base_score)").first()
+    assert score > base
 
 
 def test_toxicity_on_held_out_labels(spark, data_root, odd_docs):

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidings.llm import decontamination, markov, merkle, mixing, quality, sharding, simhash, substrings, warc, whitening
+from tidings.llm import decontamination, markov, mixing, quality, sharding, simhash, substrings, warc, whitening
 from tidings.llm import language as languages
 from tidings.llm import toxicity as severity
 from tidings.llm.storage import stored
@@ -96,14 +96,6 @@ def web_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     return warc.captured_pages(warc.captures(stored(warc.read_archives(spark, archives), "records")))
 
 
-def dataset_proofs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merkle proofs of all documents, a third of which are checked with their text in lower case."""
-    altered = F.crc32(F.col("doc_id").cast("string")) % 3 == 0
-    capitals = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-    text = F.when(altered, F.translate("text", capitals, capitals.lower())).otherwise(F.col("text"))
-    return merkle.proofs(read_table(spark, tables_dir, "documents"), {"text": text})
-
-
 def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whitened components of all embeddings: one row for each vector and component."""
     return whitening.whitened(read_table(spark, tables_dir, "embeddings"))
