@@ -14,9 +14,9 @@ import argparse
 import inspect
 import sys
 
-from tidings.plans import alerts, coverage, feeds, log, reports, streams, subscribers
+from tidings.plans import alerts, coverage, discovery, feeds, log, reports, streams, subscribers
 
-MODULES = (alerts, reports, coverage, feeds, log, streams, subscribers)
+MODULES = (alerts, reports, coverage, discovery, feeds, log, streams, subscribers)
 
 
 def jobs() -> dict:

@@ -13,20 +13,23 @@ BROADCAST_ROW_LIMIT = 200_000
 BROADCAST_BYTE_LIMIT = 64 * 1024**2
 
 
+def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, max_bytes: int = BROADCAST_BYTE_LIMIT) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows and ``max_bytes`` bytes of text.
+
+    At most ``max_rows + 1`` rows are read, so this costs little even on a large input.
+    """
+    texts = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in df.dtypes if kind in ("string", "binary")]
+    size = F.sum(sum(texts, F.lit(0))) if texts else F.lit(0)
+    rows, size = df.limit(max_rows + 1).agg(F.count(F.lit(1)), size).first()
+    return rows <= max_rows and (size or 0) <= max_bytes
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT,
                       max_bytes: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
     """Mark ``df`` for broadcast only if it has at most ``max_rows`` rows and
     ``max_bytes`` bytes of text.
 
-    The check reads at most ``max_rows + 1`` rows, so it costs little even on
-    a large input. Past the bound the frame is returned unmarked and Spark
-    plans a shuffle join (with adaptive skew handling) instead.
+    Past the bound the frame is returned unmarked and Spark plans a shuffle
+    join (with adaptive skew handling) instead. Streams stay unmarked.
     """
-    if df.isStreaming:
-        return df
-    texts = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in df.dtypes if kind in ("string", "binary")]
-    size = F.sum(sum(texts, F.lit(0))) if texts else F.lit(0)
-    rows, size = df.limit(max_rows + 1).agg(F.count(F.lit(1)), size).first()
-    if rows <= max_rows and (size or 0) <= max_bytes:
-        return F.broadcast(df)
-    return df
+    return F.broadcast(df) if not df.isStreaming and fits_broadcast(df, max_rows, max_bytes) else df

@@ -8,7 +8,7 @@ over its articles and sources until only their totals meet.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidings.functions.columns import missing_as_empty, row_digest, utc_day
@@ -74,3 +74,20 @@ def event_coverage(events: DataFrame, mentions: DataFrame) -> DataFrame:
     return (events.select("globaleventid").distinct().join(by_event, "globaleventid", "left")
             .select("globaleventid", *counts, "first_mention", "last_mention",
                     F.when(F.col("n_tones") > 0, F.col("tone") / F.col("n_tones")).alias("mean_tone")))
+
+
+def source_timeliness(mentions: DataFrame) -> DataFrame:
+    """How many events each news source reports, and how soon: ``source, n_events, n_first, median_lag_minutes``.
+
+    A source's lag on an event runs from the first report by any source to its
+    own first one. Lags are counted before the median is taken, so a source
+    with very many events brings only its distinct lags together.
+    """
+    first = F.min("time").over(Window.partitionBy("globaleventid"))
+    lags = (mentions.groupBy("globaleventid", F.col("mentionsourcename").alias("source"))
+            .agg(F.min(F.unix_micros("mentiontimedate")).alias("time"))
+            .select("source", (F.col("time") - first).alias("lag"))
+            .groupBy("source", "lag").agg(F.count("*").alias("n")))
+    return lags.groupBy("source").agg(
+        F.sum("n").alias("n_events"), F.sum(F.when(F.col("lag") == 0, F.col("n")).otherwise(0)).alias("n_first"),
+        (F.percentile("lag", 0.5, F.col("n")) / 60_000_000).alias("median_lag_minutes"))

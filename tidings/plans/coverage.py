@@ -37,6 +37,15 @@ LEFT JOIN (SELECT DISTINCT * FROM event_mentions) m ON e.globaleventid = m.globa
 GROUP BY e.globaleventid
 """
 
+# Events, first reports and the median lag behind the first report of each source.
+SOURCE_TIMELINESS_SQL = """
+SELECT source, count(*) AS n_events, count(*) FILTER (lag = 0) AS n_first, median(lag) / 60000000 AS median_lag_minutes
+FROM (SELECT mentionsourcename AS source, epoch_us(min(mentiontimedate))
+             - min(epoch_us(min(mentiontimedate))) OVER (PARTITION BY globaleventid) AS lag
+      FROM event_mentions GROUP BY globaleventid, mentionsourcename)
+GROUP BY source
+"""
+
 
 def country_day_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Events, their tone, critical events and confirmed alerts per day and country."""
@@ -50,3 +59,8 @@ def event_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How widely, how long and in what tone the press has covered each event so far."""
     return ops.event_coverage(read_table(spark, tables_dir, "news_events"),
                               read_table(spark, tables_dir, "event_mentions"))
+
+
+def source_timeliness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many events each news source reports, how often it is first, and its usual lag."""
+    return ops.source_timeliness(read_table(spark, tables_dir, "event_mentions"))
