@@ -61,18 +61,19 @@ def prominence(links: DataFrame, work: str, damping: float = 0.85, precision: fl
 
     Every ``steps`` steps the values are stored under ``work`` and compared
     with those of the step before, which bounds the error of their sum; below
-    ``precision`` the work is done. If the last changes shrink evenly, the
-    rest of their geometric series is added at once.
+    ``precision`` the work is done. If the last changes form a geometric
+    series, its rest is added at once.
     """
-    spark = links.sparkSession
     share = F.col("weight") / F.sum("weight").over(Window.partitionBy("actor"))
     flows = write_snapshot(links.select("actor", "target", share.alias("share")), f"{work}/flows")
     actors = flows.select("actor").union(flows.select("target")).distinct()
     # A row from each actor to itself carries the constant term and the values of the steps before.
     flows = write_snapshot(flows.union(actors.select("actor", "actor", F.lit(None).cast("double"))), f"{work}/network")
+    fits = fits_broadcast(actors)
+    if fits:  # links stay where their targets are summed, so that a step moves nothing but the values
+        flows = flows.repartition("target").persist()
     own = F.col("actor") == F.col("target")
     values = actors.select("actor", F.lit(1 / (1 - damping)).alias("value"), F.lit(None).cast("double").alias("before"))
-    fits = fits_broadcast(actors)
     done = 0
     while True:
         for _ in range(steps):
@@ -85,12 +86,11 @@ def prominence(links: DataFrame, work: str, damping: float = 0.85, precision: fl
         last, previous = F.col("value") - F.col("before"), F.col("before") - F.col("earlier")
         total, change, both, squares, old_squares = values.agg(
             F.sum("value"), F.sum(F.abs(last)), F.sum(last * previous), F.sum(last * last), F.sum(previous * previous)).first()
-        if total is None:
-            return spark.createDataFrame([], "actor string, prominence double")
-        if change * damping <= (1 - damping) * precision * total:
-            return values.select("actor", (F.col("value") / total).alias("prominence"))
+        if total is None or change * damping <= (1 - damping) * precision * total:
+            flows.unpersist()
+            return values.select("actor", (F.col("value") / F.lit(total)).alias("prominence"))
         ratio = both / old_squares if old_squares else 0.0
-        if 0 < ratio < 1 and both * both > 0.99 * squares * old_squares:
+        if abs(ratio) < 1 and both * both > 0.99 * squares * old_squares:
             values = values.withColumn("value", F.col("value") + last * (ratio / (1 - ratio)))
 
 
