@@ -75,6 +75,12 @@ def test_prominence_of_the_archive(spark, sf001):
     assert found == pytest.approx(pagerank(links), rel=1e-9) and sum(found.values()) == pytest.approx(1)
 
 
+def test_prominence_without_broadcasts(spark, scratch):
+    links = [("a", "b", 3), ("b", "a", 1), ("b", "c", 1), ("c", "a", 2)]
+    found = ops.prominence(spark.createDataFrame(links, LINKS), scratch, broadcast_rows=0, precision=1e-6, steps=5)
+    assert {row[0]: row[1] for row in found.collect()} == pytest.approx(pagerank(links), rel=1e-5)
+
+
 def test_no_links_no_actors(spark, scratch):
     assert ops.prominence(spark.createDataFrame([], LINKS), scratch).count() == 0
 

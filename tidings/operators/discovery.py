@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidings.functions.columns import row_digest, utc_day
-from tidings.functions.joins import fits_broadcast
+from tidings.functions.joins import BROADCAST_ROW_LIMIT, fits_broadcast
 from tidings.operators.subscribers import COUNTRY_KIND, SLOTS
 from tidings.sinks.tables import write_snapshot
 
@@ -52,7 +52,8 @@ def actor_links(events: DataFrame) -> DataFrame:
             .agg(F.count_distinct("globaleventid").alias("weight")))
 
 
-def prominence(links: DataFrame, work: str, damping: float = 0.85, precision: float = 1e-12, steps: int = 10) -> DataFrame:
+def prominence(links: DataFrame, work: str, damping: float = 0.85, precision: float = 1e-12, steps: int = 10,
+               broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """PageRank of every actor in weighted ``links``: ``actor, prominence``, summing to 1.
 
     Actors without outgoing links pass their weight on to all actors alike.
@@ -62,14 +63,15 @@ def prominence(links: DataFrame, work: str, damping: float = 0.85, precision: fl
     Every ``steps`` steps the values are stored under ``work`` and compared
     with those of the step before, which bounds the error of their sum; below
     ``precision`` the work is done. If the last changes form a geometric
-    series, its rest is added at once.
+    series, its rest is added at once. Values of more than ``broadcast_rows``
+    actors are joined by shuffles.
     """
     share = F.col("weight") / F.sum("weight").over(Window.partitionBy("actor"))
     flows = write_snapshot(links.select("actor", "target", share.alias("share")), f"{work}/flows")
     actors = flows.select("actor").union(flows.select("target")).distinct()
     # A row from each actor to itself carries the constant term and the values of the steps before.
     flows = write_snapshot(flows.union(actors.select("actor", "actor", F.lit(None).cast("double"))), f"{work}/network")
-    fits = fits_broadcast(actors)
+    fits = fits_broadcast(actors, broadcast_rows)
     if fits:  # links stay where their targets are summed, so that a step moves nothing but the values
         flows = flows.repartition("target").persist()
     own = F.col("actor") == F.col("target")
