@@ -5,6 +5,7 @@ import zipfile
 from collections import Counter
 from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -80,6 +81,22 @@ def test_split_countries_give_the_same_notifications(spark, sf001):
     assert max(tasks.values()) < heaviest / 4
 
 
+def test_notifications_are_stored_as_they_are_made(spark, sf001):
+    sent = plans.notify_users(spark, sf001)
+    ids = [pq.read_table(file.removeprefix("file:"))["eventid"].to_pylist() for file in sent.inputFiles()]
+    rows, changes = sum(map(len, ids)), sum(a != b for file in ids for a, b in zip(file, file[1:]))
+    assert rows == sent.distinct().count() > 1000 and changes < rows / 20
+
+
+def test_followers_without_id_or_listed_twice_are_notified_once(spark):
+    # Made-up subscribers for the test, more than fit in one group.
+    users = [None, None, *range(1000), *range(500)]
+    interests = spark.createDataFrame([(u, "CountryCode", "MX") for u in users], "usersid long, kind string, value string")
+    alerts = spark.createDataFrame([(1, "MX", "a"), (2, "MX", None), (3, "US", "b")], "eventid long, country string, url string")
+    found = Counter(map(tuple, subscribers.notify_users(alerts, interests).collect()))
+    assert found == Counter((u, *alert) for u in set(users) for alert in [(1, "MX", "a"), (2, "MX", None)])
+
+
 def archive(name, rows, names):
     data = io.BytesIO()
     with zipfile.ZipFile(data, "w") as file:
