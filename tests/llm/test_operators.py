@@ -11,7 +11,7 @@ import pytest
 from xxhash import xxh64_intdigest
 
 import corpus_pipeline
-from tidings.llm import decontamination, language, licences, markov, mixing, quality, sharding, simhash, toxicity
+from tidings.llm import decontamination, language, licences, markov, mixing, quality, queries, sharding, simhash, toxicity
 from tidings.llm.components import components
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, kept string, size string, slot string"
@@ -340,6 +340,20 @@ def test_model_beats_word_counts_on_held_out_texts(spark, data_root, size):
     assert score > base
 
 
+def test_toxicity_counts_texts_without_joining_them(spark, data_root, monkeypatch):
+    counted, first = [], type(spark.range(1)).first
+    monkeypatch.setattr(type(spark.range(1)), "first", lambda df: counted.append(df) or first(df))
+    queries.toxicity(spark, f"{data_root}/sf0.001")
+    plans = [df._jdf.queryExecution().optimizedPlan() for df in counted]
+    joined = []
+    while plans:
+        plan = plans.pop()
+        below = [plan.children().apply(k) for k in range(plan.children().size())]
+        joined += [side.output().mkString(" ") for side in below if plan.nodeName() == "Join"]
+        plans += below
+    assert joined and not any("text#" in columns for columns in joined)
+
+
 def test_toxicity_on_held_out_labels(spark, data_root, odd_docs):
     docs, labels = (spark.read.parquet(f"{data_root}/sf0.1/{name}.parquet") for name in ("documents", "labels"))
     docs = docs.join(labels, "doc_id").withColumnRenamed("toxic", "grade")

@@ -72,7 +72,8 @@ def toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents")
     labels = read_table(spark, tables_dir, "labels").select(
         "doc_id", (F.col("toxic") * (2 - F.coalesce("quality", F.lit(1)))).alias("grade"))
-    model = severity.fit(docs.select("doc_id", "text").join(labels, "doc_id"))
+    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    model = severity.fit(texts.join(labels, "doc_id"), text_hash="text_hash")
     return (docs.select("doc_id", severity.graded(model)("text").alias("found"))
             .select("doc_id", (F.col("found.grade") > 0).alias("is_toxic"), "found.grade", "found.severity"))
 

@@ -88,19 +88,24 @@ def fit_ordinal(rows: np.ndarray, columns: np.ndarray, values: np.ndarray, grade
 
 
 def fit(labelled: DataFrame, max_rows: int = 20_000, max_features: int = 3_000, text: str = "text",
-        grade: str = "grade") -> SeverityModel:
+        grade: str = "grade", text_hash: str | None = None) -> SeverityModel:
     """Fit on a sample of about ``max_rows`` graded texts, drawn by a hash of the text.
 
     The features kept are those whose share of texts differs most between grade
     0 and the higher ones, measured in standard errors. Rows without a text or
     grade are left out, and equal texts of a grade count once. With a single
     grade in the sample every text gets severity 0.
+
+    ``text_hash`` names a column with the ``xxhash64`` of the text. Where texts
+    and grades are joined, compute it before the join: then only hashes and
+    the texts of the sample are shuffled, not all texts.
     """
-    usable = labelled.select(F.col(text).alias("text"), F.col(grade).cast("int").alias("grade")).where(
+    usable = labelled.select(F.col(text).alias("text"), F.col(grade).cast("int").alias("grade"),
+                             (F.col(text_hash) if text_hash else F.xxhash64(text)).alias("hash")).where(
         "text is not null and grade is not null")
-    order = F.pmod(F.xxhash64("text"), F.lit(1_000_000))
-    different = usable.agg(F.approx_count_distinct(F.xxhash64("text", "grade"))).first()[0]
-    drawn = usable.where(order < 1_000_000 * max_rows / max(1, different)).dropDuplicates()
+    order = F.pmod("hash", F.lit(1_000_000))
+    different = usable.agg(F.approx_count_distinct(F.xxhash64("hash", "grade"))).first()[0]
+    drawn = usable.where(order < 1_000_000 * max_rows / max(1, different)).select("text", "grade").dropDuplicates()
     count = text_function("map<string, int>", pa.map_(pa.string(), pa.int32()),
                           lambda: lambda value: list(features(value).items()))
     sample = stored(drawn.select("grade", F.xxhash64("text").alias("id"), count("text").alias("features")), "graded")
