@@ -182,6 +182,28 @@ def test_simhash_groups(spark, odd_docs, monkeypatch):
     assert {p: found.get(p, p) for p in signed} == label
 
 
+@pytest.mark.parametrize("distinct", [10**3, 10**6, 10**8])
+def test_all_close_fingerprints_meet(spark, monkeypatch, distinct):
+    masks = simhash._masks(distinct, 4)
+    # A fingerprint is sent once for each choice of leading blocks, not for all choices of equal blocks.
+    assert len(masks) == {10**3: 5, 10**6: 5, 10**8: 15}[distinct]
+    assert sum(map(len, masks.values())) == {10**3: 5, 10**6: 15, 10**8: 35}[distinct]
+    monkeypatch.setattr(simhash, "_masks", lambda n, max_bits: masks)
+    monkeypatch.setattr(simhash, "PART", 5)
+    rng = random.Random(distinct)
+    pairs = []
+    for _ in range(200):
+        start = rng.getrandbits(64)
+        pairs.append((start, start ^ sum(1 << bit for bit in rng.sample(range(64), 4))))
+    hub = rng.getrandbits(64)
+    pairs += [(hub, hub ^ 1 << bit) for bit in range(64)]
+    signed = [tuple(p - (1 << 64) if p >> 63 else p for p in pair) for pair in pairs]
+    found = simhash.close_links(spark.createDataFrame([(p,) for p in {*sum(signed, ())}], "fingerprint long"))
+    lowest = {row["node"]: row["component"] for row in components(found).collect()}
+    assert all(lowest.get(a, a) == lowest.get(b, b) for a, b in signed)
+    assert len({lowest.get(a, a) for a, _ in signed}) == 201
+
+
 def edited(text, edits, rng):
     for _ in range(edits):
         k = rng.randrange(len(text))

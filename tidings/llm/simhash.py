op10_simhash_dedup: send fingerprints once for each choice of leading blocks

Symptom: With five times the documents, 16 times as much was shuffled to find close fingerprints.
Evidence: Beyond 57,000 distinct fingerprints each has 15 choices of equal blocks in place of 5. Each choice was shuffled twice, to count its group and to gather it.
Fix: A fingerprint is sent once for each choice of leading blocks, 5 times up to 20 million fingerprints. Its groups are counted and gathered where it arrives; only those that meet others are dealt out again, so the parts of a large group are compared in separate tasks.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 445 -> 328 s, shuffle 0.07 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.62 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 722 -> 94 MB; at 6 GB of input CPU 3496 -> 1632 s, shuffle 1.87 -> 1.02 GB, spill 0.00 -> 0.05 GB, read 6.28 -> 6.25 GB, longest task 86 -> 35 s, peak JVM execution memory of a task 386 -> 369 MB; with hot keys, at 0.6 GB of input CPU 309 -> 292 s, shuffle 0.06 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 521 -> 68 MB.

@@ -17,12 +17,13 @@ together rather than all close pairs.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from itertools import combinations
 from math import comb, log2
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -88,37 +89,50 @@ def spanning_links(members: list[int], max_bits: int) -> list[dict[str, int]]:
     return [{"a": int(found[k]), "b": int(found[label[k]])} for k in np.flatnonzero(label != np.arange(len(found)))]
 
 
-def _masks(distinct: int, max_bits: int) -> list[int]:
-    """Bit masks of the choices of equal blocks.
+def _masks(distinct: int, max_bits: int) -> dict[int, list[int]]:
+    """Bit masks of the choices of equal blocks, listed by the mask of their leading blocks.
 
     More blocks make the masks longer and the groups smaller, at the price of
     more masks. The number of blocks follows from the number of fingerprints
     such that groups of chance neighbours stay small; every choice finds all pairs.
+    The leading blocks of a choice are all but its last, or its only one.
     """
     shared = next(k for k in range(1, 64 - max_bits + 1)
                   if 64 * k / (max_bits + k) >= log2(max(distinct, 2)) - 3 or comb(max_bits + k + 1, k + 1) > 500)
     edges = [round(64 * k / (max_bits + shared)) for k in range(max_bits + shared + 1)]
     blocks = [(1 << high) - (1 << low) for low, high in zip(edges, edges[1:])]
-    masks = [sum(choice) for choice in combinations(blocks, shared)]
-    return [mask - (1 << 64) if mask >> 63 else mask for mask in masks]
+    masks = defaultdict(list)
+    for choice in combinations(blocks, shared):
+        lead, mask = (total - (1 << 64) if total >> 63 else total for total in (sum(choice[:-1] or choice), sum(choice)))
+        masks[lead].append(mask)
+    return dict(masks)
 
 
 def close_links(fingerprints: DataFrame, max_bits: int = 4) -> DataFrame:
     """Links ``(a, b)`` that connect all fingerprints within ``max_bits`` bits of each other.
 
-    ``fingerprints`` has the column ``fingerprint``, each value once.
+    ``fingerprints`` has the column ``fingerprint``, each value once. Each is
+    sent once for every choice of leading blocks; the choices that share these
+    are made where it arrives, so most rows never leave that task. Only those
+    that meet others are dealt out again, which spreads the parts of a large
+    group over all tasks.
     """
     masks = _masks(fingerprints.count(), max_bits)
-    keyed = fingerprints.select("fingerprint", F.posexplode(F.array(
-        *(F.col("fingerprint").bitwiseAND(F.lit(mask)) for mask in masks))).alias("choice", "bits"))
-    groups = keyed.groupBy("choice", "bits").count().where("count > 1")
+    choices = F.create_map(*(x for lead, full in masks.items() for x in (F.lit(lead), F.array(*map(F.lit, full)))))
+    place, group = ["lead", "lead_bits"], ["bits", "mask", "lead", "lead_bits"]
+    keyed = (fingerprints.select("fingerprint", F.explode(F.array(*map(F.lit, masks))).alias("lead"))
+             .withColumn("lead_bits", F.col("fingerprint").bitwiseAND(F.col("lead"))).repartition(*place)
+             .select("fingerprint", *place, F.explode(choices[F.col("lead")]).alias("mask"))
+             .withColumn("bits", F.col("fingerprint").bitwiseAND(F.col("mask"))))
     parts = F.ceil(F.col("count") / PART)
     own = F.pmod(F.xxhash64("fingerprint"), F.col("parts"))
-    met = (keyed.join(groups, ["choice", "bits"]).withColumn("parts", parts).withColumn("own", own)
+    met = (keyed.withColumn("count", F.count("*").over(Window.partitionBy(*group))).where("count > 1")
+           .withColumn("parts", parts).withColumn("own", own)
            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
            .where("parts = 1 or own <> other")
-           .groupBy("choice", "bits", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two"))
-           .agg(F.collect_list("fingerprint").alias("members")))
+           .groupBy(*group, F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two"))
+           .agg(F.collect_list("fingerprint").alias("members"))
+           .select("members", F.xxhash64(*group, "one", "two").alias("task")).repartition("task"))
     link = text_function("array<struct<a: long, b: long>>", pa.list_(pa.struct([("a", pa.int64()), ("b", pa.int64())])),
                          lambda: lambda members: spanning_links(members, max_bits))
     return met.select(F.explode(link("members")).alias("link")).select("link.*")
