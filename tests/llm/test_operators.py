@@ -7,6 +7,7 @@ from itertools import combinations
 from math import log10
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from xxhash import xxh64_intdigest
 
@@ -204,6 +205,24 @@ def test_all_close_fingerprints_meet(spark, monkeypatch, distinct):
     assert len({lowest.get(a, a) for a, _ in signed}) == 201
 
 
+def test_small_groups_are_compared_together(monkeypatch):
+    rng = random.Random(5)
+    lists = []
+    for size in [2] * 5000 + [3] * 500 + [40, 41]:
+        start = rng.getrandbits(62)
+        lists.append([start ^ (rng.randrange(2) * 2 ** rng.randrange(62) if k % 2 else rng.getrandbits(62)) for k in range(size)])
+    groups = list(simhash.equal_sizes(pa.array([[], *lists], pa.list_(pa.int64()))[1:]))
+    assert [g.shape for g in groups] == [(5000, 2), (500, 3), (1, 40), (1, 41)]
+    assert [row.tolist() for g in groups for row in g] == lists
+    for g in groups:
+        a, b = simhash.close_pairs(g.view(np.uint64), 4)
+        flat = g.ravel().tolist()
+        assert {*zip(a.tolist(), b.tolist())} == {(i, j) for k in range(0, g.size, g.shape[1])
+                for i, j in combinations(range(k, k + g.shape[1]), 2) if (flat[i] ^ flat[j]).bit_count() <= 4}
+    monkeypatch.setattr(simhash, "PART", 20)  # the matrices of a run of groups stay as small as that of one large group
+    assert max(g.size * g.shape[1] for g in simhash.equal_sizes(pa.array(lists))) <= 41**2
+
+
 def edited(text, edits, rng):
     for _ in range(edits):
         k = rng.randrange(len(text))

op10_simhash_dedup: compare small groups of fingerprints together

Symptom: Comparing fingerprints took a growing share of the time: its longest task took 3 s over 0.10 GB and 6 s over 0.51 GB.
Evidence: Of 186,220 groups compared over 0.51 GB most are small, and each went through the pivots and bit counts on its own: 21 s of task time for under a second of JVM work.
Fix: Groups of equal size are compared as one array, with the same pivots and bit counts. An array is no larger than a large group alone needs.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 445 -> 328 s, shuffle 0.07 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.62 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 722 -> 94 MB; at 6 GB of input CPU 3496 -> 1632 s, shuffle 1.87 -> 1.02 GB, spill 0.00 -> 0.05 GB, read 6.28 -> 6.25 GB, longest task 86 -> 35 s, peak JVM execution memory of a task 386 -> 369 MB; with hot keys, at 0.6 GB of input CPU 309 -> 292 s, shuffle 0.06 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 521 -> 68 MB.

@@ -18,6 +18,7 @@ together rather than all close pairs.
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Iterator
 from itertools import combinations
 from math import comb, log2
 
@@ -65,28 +66,43 @@ def fingerprint_of(shingle: int = 4):
     return text_function("long", pa.int64(), lambda: lambda text: fingerprint(text, shingle))
 
 
-def close_pairs(members: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of all pairs of ``members`` that differ in at most ``max_bits`` bits."""
-    table = np.bitwise_count(members[:, None] ^ PIVOTS).astype(np.int8)
-    near = np.triu(np.ones((len(members), len(members)), bool), 1)
-    for distances in table.T:
-        near &= np.abs(distances[:, None] - distances) <= max_bits
-    a, b = np.nonzero(near)
+def close_pairs(groups: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of all pairs that differ in at most ``max_bits`` bits and share a row of ``groups``.
+
+    Positions count through all rows of the matrix.
+    """
+    count, size = groups.shape
+    near = np.tile(np.triu(np.ones((size, size), bool), 1), (count, 1, 1))
+    for pivot in PIVOTS:
+        distances = np.bitwise_count(groups ^ pivot).astype(np.int8)
+        near &= np.abs(distances[:, :, None] - distances[:, None, :]) <= max_bits
+    row, a, b = np.nonzero(near)
+    a, b, members = row * size + a, row * size + b, groups.ravel()
     close = np.bitwise_count(members[a] ^ members[b]) <= max_bits
     return a[close], b[close]
 
 
-def spanning_links(members: list[int], max_bits: int) -> list[dict[str, int]]:
-    """Links that connect what chains of close pairs connect: one for each member but the first."""
-    found = np.array(members, np.int64)
-    a, b = close_pairs(found.view(np.uint64), max_bits)
-    label = np.arange(len(found))
+def spanning_links(groups: np.ndarray, max_bits: int) -> pa.RecordBatch:
+    """Links that connect what chains of close pairs connect: one for each member but the first of its chain."""
+    a, b = close_pairs(groups.view(np.uint64), max_bits)
+    label = np.arange(groups.size)
     while (label[a] != label[b]).any():
         low = np.minimum(label[a], label[b])
         np.minimum.at(label, label[a], low)
         np.minimum.at(label, label[b], low)
         label = label[label]
-    return [{"a": int(found[k]), "b": int(found[label[k]])} for k in np.flatnonzero(label != np.arange(len(found)))]
+    linked = np.flatnonzero(label != np.arange(groups.size))
+    return pa.RecordBatch.from_pydict({"a": groups.ravel()[linked], "b": groups.ravel()[label[linked]]})
+
+
+def equal_sizes(lists: pa.ListArray) -> Iterator[np.ndarray]:
+    """The lists as matrices with a list in each row, none with more pairs than two parts of a group have."""
+    members, ends = lists.values.to_numpy(), lists.offsets.to_numpy()
+    sizes = np.diff(ends)
+    for size in np.unique(sizes).tolist():
+        starts = ends[:-1][sizes == size]
+        for some in np.array_split(starts, -(-len(starts) * size**2 // (2 * PART) ** 2)):
+            yield members[some[:, None] + np.arange(size)]
 
 
 def _masks(distinct: int, max_bits: int) -> dict[int, list[int]]:
@@ -133,9 +149,13 @@ def close_links(fingerprints: DataFrame, max_bits: int = 4) -> DataFrame:
            .groupBy(*group, F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two"))
            .agg(F.collect_list("fingerprint").alias("members"))
            .select("members", F.xxhash64(*group, "one", "two").alias("task")).repartition("task"))
-    link = text_function("array<struct<a: long, b: long>>", pa.list_(pa.struct([("a", pa.int64()), ("b", pa.int64())])),
-                         lambda: lambda members: spanning_links(members, max_bits))
-    return met.select(F.explode(link("members")).alias("link")).select("link.*")
+
+    def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for groups in equal_sizes(batch["members"]):
+                yield spanning_links(groups, max_bits)
+
+    return met.select("members").mapInArrow(links, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4, key: str = "doc_id",
