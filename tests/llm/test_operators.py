@@ -408,6 +408,20 @@ def test_toxicity_on_held_out_labels(spark, data_root, odd_docs):
     assert odd_docs.select(toxicity.graded(none)("text").alias("p")).where("p.severity > 0").count() == 0
 
 
+def test_scoring_counts_only_features_of_the_model():
+    weights = {"word": 1.5, "joine*": -0.7, "joined": 0.2, "é": 0.1, "absent": 9.0}
+    model = toxicity.SeverityModel(weights, np.array([0.5, 1.0]))
+    for text in ["Word, word (WORD) joined joiner *joined* other é", "other words only", "... * \n", " ", "word\x00 word\u2003word"]:
+        every = toxicity.features(text)
+        known = toxicity.features(text, weights)
+        assert [*known.items()] == [(feature, n) for feature, n in every.items() if feature in weights]
+        score = sum(weights[feature] * np.log1p(n) for feature, n in known.items())
+        reached = 1 / (1 + np.exp(model.thresholds - score))
+        assert model.predict(text) == {"severity": pytest.approx(reached.sum()), "grade": (reached > 0.5).sum()}
+    assert toxicity.features("Word, word (WORD) joined joiner") == {"word": 3, "joined": 1, "joine*": 2, "joiner": 1}
+    assert model.predict(None) == model.predict("") == {"severity": 0.0, "grade": 0}
+
+
 def test_grades_share_one_scale():
     rng = np.random.default_rng(1)
     x = rng.normal(size=(600, 1))

op8_toxicity: count only the features that the model knows

Symptom: Scoring all texts took 125 of about 150 s of task time over 0.51 GB, nearly all of it in Python.
Evidence: On 6,000 texts scoring took about 990 microseconds each. About 700 went into counting every word and stem of a text, of which the model uses 3,000 at most, and much of the rest into a NumPy call for each feature found.
Fix: Scoring asks for the counts of the model's features only. Counts are kept in a plain dictionary, and logarithms of single counts come from the math module. Features are added up in the same order, so severities stay the same to the last bit.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 421 -> 325 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 1.90 -> 1.90 GB, longest task 17 -> 9 s, peak JVM execution memory of a task 42 -> 42 MB; at 6 GB of input CPU 1960 -> 1196 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 18.23 -> 18.23 GB, longest task 41 -> 22 s, peak JVM execution memory of a task 111 -> 111 MB; with hot keys, at 0.6 GB of input CPU 317 -> 241 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 40 -> 40 MB.

@@ -9,8 +9,9 @@ joined forms), of which the sample's most telling ones are used.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Callable
+from collections.abc import Callable, Container
 from dataclasses import dataclass
+from math import log1p
 
 import numpy as np
 import pyarrow as pa
@@ -25,14 +26,17 @@ STEM = 5
 _EDGES = ".,;:!?*#$%&|<>()[]{}\"'`~^_-+=/\\"
 
 
-def features(text: str) -> dict[str, int]:
-    """How often each word, and each stem followed by a ``*``, occurs."""
-    found: Counter[str] = Counter()
+def features(text: str, known: Container[str] | None = None) -> dict[str, int]:
+    """How often each word, and each stem followed by a ``*``, occurs; if ``known`` is given, only of those in it."""
+    found: dict[str, int] = {}
     for word, n in Counter(text.lower().split()).items():
         if word := word.strip(_EDGES):
-            found[word] += n
+            if known is None or word in known:
+                found[word] = found.get(word, 0) + n
             if len(word) > STEM:
-                found[word[:STEM] + "*"] += n
+                stem = word[:STEM] + "*"
+                if known is None or stem in known:
+                    found[stem] = found.get(stem, 0) + n
     return found
 
 
@@ -52,7 +56,9 @@ class SeverityModel:
         """
         if not text or not len(self.thresholds):
             return {"severity": 0.0, "grade": 0}
-        score = sum(self.weights[f] * np.log1p(n) for f, n in features(text).items() if f in self.weights)
+        score = 0.0
+        for feature, n in features(text, self.weights).items():
+            score += self.weights[feature] * log1p(n)
         reached = _sigmoid(score - self.thresholds)
         return {"severity": float(reached.sum()), "grade": int((reached > 0.5).sum())}
 
